@@ -1,0 +1,43 @@
+"""Fact-to-dimension joins with a checked broadcast.
+
+A dimension is broadcast only after a bounded count proves it has at most
+``max_rows`` rows; beyond that the join stays a shuffle join, which adaptive
+execution may still turn into a broadcast at run time, or split when one key
+(such as one very busy pharmacy) holds a large share of the fact rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every executor. Dimension rows here are narrow
+# (an id, a name and a few numbers), so this stays in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    The count stops early: it scans no more than ``max_rows + 1`` rows.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it is proven small, else unchanged."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact to a dimension, broadcasting the dimension only if it is small.
+
+    Inner equi-joins drop fact rows whose key is null or unmatched.
+    """
+    return fact.join(small_enough(dim, max_rows), on=on, how=how)
+
+
+def join_fixed(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join to a table of fixed, bounded size (regions, cities), always broadcast."""
+    return fact.join(F.broadcast(dim), on=on, how=how)
