@@ -96,14 +96,14 @@ def season_category_pivot(sales: DataFrame, tiers=TIERS) -> DataFrame:
     return _tier_pivot(sales, "saison", tiers)
 
 
-def pharmacy_totals(sales: DataFrame) -> DataFrame:
+def pharmacy_totals(sales: DataFrame, *extra: Column) -> DataFrame:
     """Per pharmacy name: ca, profit, nb_ventes, quantite_totale, stock_moyen and
-    marge_moyenne = 100 * profit / ca."""
+    marge_moyenne = 100 * profit / ca, plus any ``extra`` aggregates."""
     return (sales.groupBy("pharmacie")
             .agg(money_sum("ca").alias("ca"), money_sum("profit").alias("profit"),
                  F.count("id_vente").alias("nb_ventes"),
                  count_sum("quantite").alias("quantite_totale"),
-                 F.avg("stock").alias("stock_moyen"))
+                 F.avg("stock").alias("stock_moyen"), *extra)
             .withColumn("marge_moyenne", ratio(F.col("profit"), F.col("ca"), 100.0)))
 
 
