@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Size decisions already taken in this process, by plan and bound. A dimension
+# read by many jobs of one session is counted once.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    The count stops early: it scans no more than ``max_rows + 1`` rows.
+    The count stops early: it scans no more than ``max_rows + 1`` rows. The
+    answer is remembered for plans with the same semantics.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -144,34 +144,37 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 
     Bins run from the minimum to the maximum (widened by 0.5 on each side when
     they are equal); bin ``k`` covers ``[lo + (k-1)w, lo + kw)`` and the last one
-    is closed. Every bin is returned, empty ones with ``n = 0``.
+    is closed. Every bin is returned, empty ones with ``n = 0``. The range comes
+    from one aggregate row read ahead of the counting pass, so the bin expression
+    is a plain arithmetic on literals inside the scan's generated code.
     """
     x = F.col(column).cast("double")
     values = df.select(x.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    lo0 = values.select(F.min("_v")).scalar()
-    hi0 = values.select(F.max("_v")).scalar()
-    lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
-    width = (hi - lo) / F.lit(float(bins))
+    spark = df.sparkSession
+    schema = "bin int, lo_edge double, hi_edge double, n bigint"
+    lo0, hi0 = values.agg(F.min("_v"), F.max("_v")).first()
+    if lo0 is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = (lo0 - 0.5, hi0 + 0.5) if lo0 == hi0 else (lo0, hi0)
+    width = (hi - lo) / bins
     v = F.col("_v")
-    guess = (F.floor((v - lo) / width) + 1).cast("int")
+    guess = (F.floor((v - F.lit(lo)) / F.lit(width)) + 1).cast("int")
     # Correct the estimate against the exact edges, as floating division may
     # land one bin off right at an edge.
-    k = (F.when(v < lo + (guess - 1).cast("double") * width, guess - 1)
-         .when(v >= lo + guess.cast("double") * width, guess + 1)
+    k = (F.when(v < F.lit(lo) + (guess - 1).cast("double") * F.lit(width), guess - 1)
+         .when(v >= F.lit(lo) + guess.cast("double") * F.lit(width), guess + 1)
          .otherwise(guess))
     k = F.least(F.greatest(k, F.lit(1)), F.lit(bins))
     counts = values.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = all_bins.select(
         "bin",
-        (lo + (F.col("bin") - 1).cast("double") * width).alias("lo_edge"),
-        F.when(F.col("bin") == bins, hi)
-        .otherwise(lo + F.col("bin").cast("double") * width).alias("hi_edge"))
+        (F.lit(lo) + (F.col("bin") - 1).cast("double") * F.lit(width)).alias("lo_edge"),
+        F.when(F.col("bin") == bins, F.lit(hi))
+        .otherwise(F.lit(lo) + F.col("bin").cast("double") * F.lit(width)).alias("hi_edge"))
     return (edges.join(F.broadcast(counts), "bin", "left")
             .select("bin", "lo_edge", "hi_edge",
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-            .where(lo.isNotNull()))
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
@@ -184,23 +187,22 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """
     x = F.col(column).cast("double")
     values = df.select(x.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = values.agg(F.count("_v").alias("n"), F.stddev_samp("_v").alias("s"),
-                       F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    n, s = stats.select("n").scalar(), stats.select("s").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    step = (hi - lo) / F.lit(float(points - 1))
+    spark = df.sparkSession
+    n, s, lo, hi = values.agg(F.count("_v"), F.stddev_samp("_v"), F.min("_v"),
+                              F.max("_v")).first()
+    if not n:
+        return spark.createDataFrame([], "k int, x double, density double")
+    h = s * n ** -0.2 if s is not None else None
+    step = (hi - lo) / (points - 1)
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    with_params = values.select("_v", h.alias("_h"), lo.alias("_lo"), step.alias("_step"))
+    all_points = spark.range(0, points).select(F.col("id").cast("int").alias("k"))
+    grid_x = F.lit(lo) + F.col("k").cast("double") * F.lit(step)
+    if not h:
+        return all_points.select("k", grid_x.alias("x"), F.lit(None).cast("double").alias("density"))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    kernels = F.transform(grid, lambda k: F.try_divide(
-        F.lit(norm) * F.exp(F.lit(-0.5) * F.pow(F.try_divide(
-            F.col("_lo") + k.cast("double") * F.col("_step") - F.col("_v"), F.col("_h")), 2)),
-        F.col("_h")))
-    sums = (with_params.select(F.posexplode(kernels).alias("k", "_d"))
+    kernels = F.transform(grid, lambda k: F.lit(norm / h) * F.exp(
+        F.lit(-0.5) * F.pow((F.lit(lo) + k.cast("double") * F.lit(step) - F.col("_v")) / F.lit(h), 2)))
+    sums = (values.select(F.posexplode(kernels).alias("k", "_d"))
             .groupBy("k").agg(F.sum("_d").alias("_sum")))
-    all_points = df.sparkSession.range(0, points).select(F.col("id").cast("int").alias("k"))
     return (all_points.join(F.broadcast(sums), "k", "left")
-            .select("k", (lo + F.col("k").cast("double") * step).alias("x"),
-                    F.try_divide(F.col("_sum"), n.cast("double")).alias("density"))
-            .where(n > 0))
+            .select("k", grid_x.alias("x"), (F.col("_sum") / F.lit(float(n))).alias("density")))
