@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import quarter_of_month, season4
-from .joins import join_dimension
+from .joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from .ranking import running_totals
 
 CATEGORY_KEYS = ("pharmacie", "categorie", "ville", "region")
@@ -98,12 +98,32 @@ PRODUCT_FEATURES = ("medicament_enc", "pharmacie_enc", "mois", "trimestre", "sai
                     "nb_transactions")
 
 
-def label_codes(df: DataFrame, column: str) -> DataFrame:
-    """Dictionary ``(column, column_enc)``: distinct non-null values numbered from 0
-    in code-point order, ranked without a single-partition window."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    ranked = running_totals(values, [column], position_col="_pos")
-    return ranked.select(column, (F.col("_pos") - 1).cast("int").alias(f"{column}_enc"))
+def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Dictionaries ``(column_name, value, code)`` of several text columns at once.
+
+    The distinct non-null values of each column are numbered from 0 in code-point
+    order. All columns are ranked in one distributed pass (ordered by column name,
+    then value); each column's first position is subtracted, from a table with one
+    row per column.
+    """
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns])).alias("_kv")).select("_kv.*")
+    values = stacked.where(F.col("value").isNotNull()).distinct()
+    ranked = running_totals(values, ["column_name", "value"], position_col="_pos")
+    starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
+    return (ranked.join(F.broadcast(starts), "column_name")
+            .select("column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code")))
+
+
+def encode(df: DataFrame, codes: DataFrame, column: str, broadcast: bool) -> DataFrame:
+    """Add ``{column}_enc`` from a dictionary built by :func:`label_codes`.
+
+    ``broadcast`` should come from a size check of the whole dictionary.
+    """
+    one = codes.where(F.col("column_name") == column).select(
+        F.col("value").alias(column), F.col("code").alias(f"{column}_enc"))
+    return df.join(F.broadcast(one) if broadcast else one, column)
 
 
 PRODUCT_KEYS = ("medicament", "pharmacie", "mois", "trimestre", "saison", "categorie", "ville",
@@ -130,8 +150,10 @@ def product_monthly_demand(training: DataFrame, keep_names: bool = False) -> Dat
         F.sum("quantite").cast("bigint").alias("quantite_totale"),
         F.count(F.lit(1)).alias("nb_transactions"),
         F.sum("prix_vente").cast("double").alias("ca_total"))
+    codes = label_codes(base, PRODUCT_TEXT)
+    small = has_at_most(codes, DEFAULT_BROADCAST_ROWS)
     for column in PRODUCT_TEXT:
-        groups = join_dimension(groups, label_codes(base, column), column)
+        groups = encode(groups, codes, column, small)
     cols = ["medicament_enc", "pharmacie_enc", "mois", "trimestre", "saison_enc",
             "categorie_enc", "ville_enc", "region_enc",
             F.col("pfht").cast("double").alias("pfht"), "stock",

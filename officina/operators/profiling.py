@@ -31,34 +31,26 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, diagonal included.
 
-    Each pair uses the rows where both values are present. ``regr_sxy``,
-    ``regr_sxx`` and ``regr_syy`` skip rows with a null in either argument, and
-    a zero variance or fewer than two rows gives null instead of an error. All
-    unordered pairs are computed in one aggregate; the matrix is symmetric.
+    Each pair uses the rows where both values are present. Every sale row emits
+    one row per unordered pair, and a single aggregate keyed by the pair computes
+    ``regr_sxy``, ``regr_sxx`` and ``regr_syy``: they skip rows with a null in
+    either argument and are numerically stable. A zero variance or fewer than two
+    rows gives null instead of an error. The matrix is symmetric.
     """
     cols = list(columns)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            pairs.append((a, b, tag))
-            aggs += [F.regr_sxy(x[b], x[a]).alias(f"sxy_{tag}"),
-                     F.regr_sxx(x[b], x[a]).alias(f"sxx_{tag}"),
-                     F.regr_syy(x[b], x[a]).alias(f"syy_{tag}"),
-                     F.regr_count(x[b], x[a]).alias(f"n_{tag}")]
-    one = df.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-        defined = (F.col(f"n_{tag}") >= 2) & (sxx > 0) & (syy > 0)
-        if a == b:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, F.least(F.lit(1.0), F.greatest(
-                F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), r.alias("r")))
-    return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
+                 F.col(a).cast("double").alias("vx"), F.col(b).cast("double").alias("vy"))
+        for a, b in pairs])).alias("_p")).select("_p.*")
+    stats = long.groupBy("x", "y").agg(
+        F.regr_sxy("vy", "vx").alias("sxy"), F.regr_sxx("vy", "vx").alias("sxx"),
+        F.regr_syy("vy", "vx").alias("syy"), F.regr_count("vy", "vx").alias("n"))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = (F.when(defined & (F.col("x") == F.col("y")), F.lit(1.0))
+         .when(defined, F.least(F.lit(1.0), F.greatest(
+             F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
+    both = F.array(F.struct(F.col("x").alias("x"), F.col("y").alias("y")),
+                   F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
+    out = stats.select(F.explode(F.array_distinct(both)).alias("_xy"), r.alias("r"))
+    return out.select("_xy.x", "_xy.y", "r")
