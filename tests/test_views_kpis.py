@@ -48,7 +48,7 @@ def test_top_k_tie_break_by_name(spark):
     assert [(r.k, r.rang) for r in rows] == [("c", 1), ("a", 2)]
 
 
-def test_wholesaler_utilization_reference_table(spark):
+def test_wholesaler_utilization_published_table(spark):
     # Deliveries built to reproduce the published utilisation figures.
     pharmacies = [(i, f"Pharmacie {i}", 1, None, 100, D("20.00")) for i in range(1, 11)]
     grossistes = [(1, "COOPHARMA Rabat", 1, 50000), (2, "PHARMA 5 Casablanca", 2, 80000),
