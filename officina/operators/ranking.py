@@ -4,8 +4,9 @@ A window ordered over the whole input runs in one task, and the inputs here
 (products, patients, distinct values) grow with the data. Instead the input is
 range-partitioned on the full sort key, so every partition holds one contiguous
 slice of the order and ties of a leading key are split by the following keys.
-The slices are written once to the checkpoint folder, which fixes the partition
-assignment for the rest of the job, cuts lineage and survives lost executors.
+The slices are written once as a table in the checkpoint folder, which fixes the
+partition assignment for the rest of the job, cuts lineage and survives lost
+executors.
 Each slice then gets a windowed running total, and the totals of all earlier
 slices (one row per slice, broadcast) are added as an offset.
 """
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import materialize
 
 BUCKET = "_slice"
 
@@ -41,11 +42,9 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str],
     the broadcast offset table has one row per slice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    work_dir(df.sparkSession)
     n = _n_slices(df, slices)
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn(BUCKET, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .withColumn(BUCKET, F.spark_partition_id()), "ranked_slices")
 
     totals = ranged.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(m).alias(f"_s_{m}") for m in measures])

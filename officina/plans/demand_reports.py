@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import demand, evaluation, features, quantiles
-from ..session import fresh_dir, work_dir
+from ..session import fresh_dir, materialize
 from .common import TRAINING_CTE, training
 
 _SEASON4_SQL = """CASE WHEN month(date_vente) IN (12, 1, 2) THEN 'hiver'
@@ -58,8 +58,7 @@ def _split(spark: SparkSession, location: str) -> DataFrame:
     It is an aggregate (pharmacies x tiers x months) that every later step reads
     several times: training means, test rows, encoders and models.
     """
-    work_dir(spark)
-    return demand.category_demand_split(training(spark, location)).checkpoint(eager=True)
+    return materialize(demand.category_demand_split(training(spark, location)), "demand_split")
 
 
 def category_monthly_demand(spark: SparkSession, location: str) -> DataFrame:

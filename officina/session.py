@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins and
 # coalesces partitions at run time, skew-join splitting handles the hot
@@ -84,3 +84,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under :func:`work_dir`
+    and return the table read back.
+
+    This cuts lineage like a checkpoint, survives the loss of executors, costs a
+    single job, and later scans read only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
