@@ -7,7 +7,6 @@ point at shared storage; only a local-mode session gets a private fallback.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,15 +76,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/run-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file functions can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under :func:`work_dir`
     and return the table read back.
