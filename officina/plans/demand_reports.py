@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,8 +266,9 @@ def save_demand_stats(policy: DataFrame, path: str) -> None:
 
 
 def load_demand_stats(spark: SparkSession, path: str) -> dict:
+    """Read back the record written by :func:`save_demand_stats`."""
     row = spark.read.schema("mean_demand double, std_demand double").json(path).first()
-    return json.loads(json.dumps(row.asDict())) if row else {}
+    return row.asDict() if row else {}
 
 
 DEMAND_STOCK_POLICY_SQL = DEMAND_CTE + """
