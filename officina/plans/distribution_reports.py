@@ -90,6 +90,20 @@ def profile_columns(spark: SparkSession, location: str) -> DataFrame:
     return profiling.profile_columns(enriched_sales(tables(spark, location)), PROFILE_COLUMNS)
 
 
+# Spark type name of each profiled column of the enriched sales table.
+PROFILE_TYPES = {"id_vente": "bigint", "date_vente": "date", "saison": "string",
+                 "quantite": "bigint", "prix_vente": "decimal(14,2)", "categorie": "string",
+                 "medicament": "string", "pfht": "decimal(12,2)", "pharmacie": "string",
+                 "id_grossiste": "bigint", "stock": "bigint", "marge": "decimal(5,2)",
+                 "ville": "string", "region": "string", "patient": "string", "ca": "double",
+                 "cout": "double", "profit": "double"}
+
+PROFILE_COLUMNS_SQL = SALES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{PROFILE_TYPES[c]}' AS dtype, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM sales"
+    for c in PROFILE_COLUMNS)
+
+
 def describe_numeric(spark: SparkSession, location: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of the numeric columns."""
     return quantiles.describe_numeric(sales(spark, location), NUMERIC_COLUMNS)
@@ -154,6 +168,26 @@ def correlation_matrix(spark: SparkSession, location: str) -> DataFrame:
     return profiling.correlation_matrix(sales(spark, location), CORRELATION_COLUMNS)
 
 
+def _correlation_sql(columns) -> str:
+    pairs = "\n  UNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, CAST({a} AS DOUBLE) AS vx, CAST({b} AS DOUBLE) AS vy "
+        f"FROM sales" for a in columns for b in columns)
+    return SALES_CTE + f"""
+, pairs AS ({pairs})
+, s AS (SELECT x, y, regr_count(vy, vx) AS n, regr_sxx(vy, vx) AS sxx,
+               regr_syy(vy, vx) AS syy, regr_sxy(vy, vx) AS sxy
+        FROM pairs GROUP BY x, y)
+SELECT x, y,
+       CASE WHEN n < 2 OR sxx <= 0 OR syy <= 0 THEN NULL
+            WHEN x = y THEN 1.0
+            ELSE greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS r
+FROM s
+"""
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(CORRELATION_COLUMNS)
+
+
 def box_stats(spark: SparkSession, location: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of sale price, product price and stock."""
     stats = quantiles.box_stats(sales(spark, location), BOX_COLUMNS)

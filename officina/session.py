@@ -65,7 +65,6 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         location = tempfile.mkdtemp(prefix="officina-")
-        spark.conf.set("spark.checkpoint.dir", location)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(location)
     return location.rstrip("/")
