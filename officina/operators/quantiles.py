@@ -25,14 +25,13 @@ def value_counts(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str
                  name_col: str = "column_name") -> DataFrame:
     """Long form ``(group..., column_name, value, c)`` of non-null values as doubles.
 
-    NaN values are left out like nulls. The aggregate combines map-side, so the
-    shuffle carries at most one row per distinct value per task.
+    NaN values are left out like nulls. The unpivot plans as one ``Expand`` inside
+    the scan's generated code, and the aggregate combines map-side, so the shuffle
+    carries at most one row per distinct value per task.
     """
     group_cols = list(group_cols)
-    stacked = df.select(*group_cols, F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("_kv"))
-    stacked = stacked.select(*group_cols, "_kv.*").where(
+    wide = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in columns])
+    stacked = wide.unpivot(group_cols, list(columns), name_col, "value").where(
         F.col("value").isNotNull() & ~F.isnan("value"))
     return stacked.groupBy(*group_cols, name_col, "value").agg(F.count(F.lit(1)).alias("c"))
 
