@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import quarter_of_month, season4
+from ..session import materialize
 from .joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from .ranking import running_totals
 
@@ -104,16 +105,18 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The distinct non-null values of each column are numbered from 0 in code-point
     order. All columns are ranked in one distributed pass (ordered by column name,
     then value); each column's first position is subtracted, from a table with one
-    row per column.
+    row per column. The dictionary is written once as a table, because its size
+    check and every column's encoding join read it again.
     """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in columns])).alias("_kv")).select("_kv.*")
+    wide = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    stacked = wide.unpivot([], list(columns), "column_name", "value")
     values = stacked.where(F.col("value").isNotNull()).distinct()
     ranked = running_totals(values, ["column_name", "value"], position_col="_pos")
     starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
-    return (ranked.join(F.broadcast(starts), "column_name")
-            .select("column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code")))
+    codes = (ranked.join(F.broadcast(starts), "column_name")
+             .select("column_name", "value",
+                     (F.col("_pos") - F.col("_start")).cast("int").alias("code")))
+    return materialize(codes, "label_codes")
 
 
 def encode(df: DataFrame, codes: DataFrame, column: str, broadcast: bool) -> DataFrame:
