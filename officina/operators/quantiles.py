@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .joins import small_enough
 from .ranking import running_totals
 
@@ -52,8 +53,25 @@ def quantiles_from_counts(counts: DataFrame, probs: dict[str, float],
     ``mean``, ``std`` (sample), ``min`` and ``max``.
     """
     keys = list(keys)
+    return _quantiles_from_ranked(ranked_counts(counts, keys), probs, keys, extra_stats)
+
+
+def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The value-count table with ``_before_global``, the number of values ordered
+    before each row (by key, then value), written once as a table.
+
+    The per-key starts, their size check, the final pick and any later pass over
+    the values (such as box whiskers) read this table instead of re-running the
+    slice window or the scan behind ``counts``.
+    """
     ranked = running_totals(counts, [*keys, "value"], ["c"])
-    ranked = ranked.withColumn("_before_global", F.col("cum_c") - F.col("c"))
+    return materialize(ranked.select(*keys, "value", "c", (F.col("cum_c") - F.col("c"))
+                                     .alias("_before_global")), "ranked_counts")
+
+
+def _quantiles_from_ranked(ranked: DataFrame, probs: dict[str, float], keys: list[str],
+                           extra_stats: bool) -> DataFrame:
+    """:func:`quantiles_from_counts` over a table built by :func:`ranked_counts`."""
     starts = ranked.groupBy(*keys).agg(
         F.min("_before_global").alias("_start"), F.sum("c").alias("n"),
         F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum("c").cast("double")).alias("mean"))
@@ -95,13 +113,14 @@ def box_stats_from_counts(counts: DataFrame, keys: Sequence[str] = ("column_name
     """Quartiles, whiskers at the most extreme values within 1.5 IQR of the box,
     and the number of values beyond the whiskers, per key."""
     keys = list(keys)
-    q = quantiles_from_counts(counts, QUARTILES, keys)
+    ranked = ranked_counts(counts, keys)
+    q = _quantiles_from_ranked(ranked, QUARTILES, keys, extra_stats=False)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*keys, "n", "q1", "median", "q3",
                       (F.col("q1") - F.lit(1.5) * iqr).alias("_lo_fence"),
                       (F.col("q3") + F.lit(1.5) * iqr).alias("_hi_fence"))
     v, c = F.col("value"), F.col("c")
-    joined = counts.join(small_enough(fences), keys)
+    joined = ranked.join(small_enough(fences), keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("whisker_lo"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("whisker_hi"),
