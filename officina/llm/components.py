@@ -8,6 +8,7 @@ round is written to the shared folder, which cuts the lineage.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def merge_groups(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the groups of each linked pair; ``label`` ends at each group's smallest position."""
+    while True:
+        a, b = label[left], label[right]
+        if not (apart := a != b).any():
+            return
+        left, right = left[apart], right[apart]
+        low = np.minimum(a[apart], b[apart])
+        np.minimum.at(label, np.maximum(a[apart], b[apart]), low)
+        while (label[label] != label).any():
+            label[:] = label[label]

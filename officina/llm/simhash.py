@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officina.llm.common import documents_of, numbered, read_table, with_row_id
-from officina.llm.components import connected_components
+from officina.llm.components import connected_components, merge_groups
 from officina.session import materialize
 
 SHINGLE_WORDS = 3
@@ -122,19 +122,6 @@ def _descend(codes, depths, starts, level, left, right, differing, max_bits) ->
         first = last
 
 
-def _hang_together(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the groups of each linked pair; ``label`` ends at each group's smallest position."""
-    while True:
-        a, b = label[left], label[right]
-        if not (apart := a != b).any():
-            return
-        left, right = left[apart], right[apart]
-        low = np.minimum(a[apart], b[apart])
-        np.minimum.at(label, np.maximum(a[apart], b[apart]), low)
-        while (label[label] != label).any():
-            label[:] = label[label]
-
-
 def near_links(codes: np.ndarray, top_bits: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints within ``max_bits`` of each other whose top
     ``top_bits`` agree. ``codes`` are distinct and in Gray order."""
@@ -142,7 +129,7 @@ def near_links(codes: np.ndarray, top_bits: int, max_bits: int) -> tuple[np.ndar
     label, nodes = np.arange(len(codes)), np.arange(len(starts[0]))
     for left, right in _descend(codes, depths, starts, 0, nodes, nodes,
                                 np.zeros(len(nodes), dtype=np.uint8), max_bits):
-        _hang_together(label, left, right)
+        merge_groups(label, left, right)
     linked = np.flatnonzero(label != np.arange(len(codes)))
     return codes[linked], codes[label[linked]]
 
