@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,9 +72,55 @@ def work_dir(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
+class WorkingTables:
+    """Owns the folders that jobs make under :func:`work_dir` while it is open.
+
+    A job's result may read its working tables until it has been consumed, so the caller
+    decides when they go. As a context manager it removes them at the end::
+
+        with WorkingTables(spark):
+            some_job(spark, location).write.parquet(target)
+    """
+
+    _open: list[WorkingTables] = []
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    @contextmanager
+    def collect(self) -> Iterator[WorkingTables]:
+        """Own what is made inside the block, without removing it at its end."""
+        WorkingTables._open.append(self)
+        try:
+            yield self
+        finally:
+            WorkingTables._open.remove(self)
+
+    def __enter__(self) -> WorkingTables:
+        WorkingTables._open.append(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        WorkingTables._open.remove(self)
+        self.release()
+
+    def release(self) -> None:
+        """Remove the owned folders, all of which this process has made."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        while self.folders:
+            path = jvm.org.apache.hadoop.fs.Path(self.folders.pop())
+            path.getFileSystem(conf).delete(path, True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, not yet existing folder under :func:`work_dir` for one run of a job."""
-    return f"{work_dir(spark)}/{purpose}/run-{uuid.uuid4().hex}"
+    """A new, not yet existing folder under :func:`work_dir` for one run of a job.
+
+    It belongs to the innermost open :class:`WorkingTables`, if there is one.
+    """
+    folder = f"{work_dir(spark)}/{purpose}/run-{uuid.uuid4().hex}"
+    if WorkingTables._open:
+        WorkingTables._open[-1].folders.append(folder)
+    return folder
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
