@@ -112,12 +112,13 @@ def learn_profiles(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     used, those with the lowest hash of their doc_id, which bounds the fitting.
     """
     known = docs.where("lang is not null and text is not null")
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    chosen = (known.select("lang", "doc_id").withColumn("n", F.row_number().over(ranked))
-              .where(F.col("n") <= documents).select("lang", "doc_id").distinct())
-    chosen = chosen.select(F.col("lang").alias("l"), F.col("doc_id").alias("d"))
-    sample = known.join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("lang") == F.col("l")),
-                        "left_semi")
+    # The hash up to which documents are used, one line per language, so that texts stay
+    # where they are. Rows with the same doc_id are used together.
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    ranked = Window.partitionBy("lang").orderBy("place")
+    limits = (known.select("lang", place.alias("place")).withColumn("n", F.row_number().over(ranked))
+              .where(F.col("n") <= documents).groupBy("lang").agg(F.max("place").alias("limit")))
+    sample = known.join(limits, "lang").where(place <= F.col("limit"))
     grams = sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     lists = (grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
