@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -24,13 +24,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from officina.llm.common import read_table
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 200_000
 
 
 @cache
@@ -75,15 +76,20 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary; travels to the workers as text."""
 
     def __init__(self, model: str, pattern: str = SPLIT_PATTERN):
-        from tokenizers import Tokenizer
-
         self._source = model, pattern
-        self._tokenizer = Tokenizer.from_str(model)
         self._split = regex.compile(pattern)
         self._ids: dict[str, tuple[int, ...]] = {}
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._source[0])
+
+    @cached_property
+    def _bytes(self) -> dict[int, bytes]:
+        """The bytes of each token, from its spelling."""
         as_byte = {char: byte for byte, char in enumerate(byte_characters())}
-        self._bytes = {number: bytes(map(as_byte.__getitem__, spelled))
-                       for spelled, number in self._tokenizer.get_vocab().items()}
+        return {number: bytes(map(as_byte.__getitem__, spelled))
+                for spelled, number in json.loads(self._source[0])["model"]["vocab"].items()}
 
     def __reduce__(self):
         return _shared, self._source
