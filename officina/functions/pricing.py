@@ -40,7 +40,8 @@ def regulated_margin(pfht, categorie) -> Column:
 
 
 def sale_price(pfht, categorie, quantite) -> Column:
-    """Line total ``round((pfht + margin) * quantite, 2)``, half up, as decimal(14,2)."""
+    """Line total ``round((pfht + margin) * quantite, 2)``, half up, as decimal(14,2);
+    null where it does not fit."""
     pfht, quantite = _col(pfht), _col(quantite)
     unit = pfht + regulated_margin(pfht, categorie)
-    return F.round(unit * quantite.cast("decimal(20,0)"), 2).cast("decimal(14,2)")
+    return F.round(unit * quantite.cast("decimal(20,0)"), 2).try_cast("decimal(14,2)")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import quarter_of_month, season4
 from ..session import materialize
-from .joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from .ranking import running_totals
 
 CATEGORY_KEYS = ("pharmacie", "categorie", "ville", "region")
@@ -105,8 +104,8 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The distinct non-null values of each column are numbered from 0 in code-point
     order. All columns are ranked in one distributed pass (ordered by column name,
     then value); each column's first position is subtracted, from a table with one
-    row per column. The dictionary is written once as a table, because its size
-    check and every column's encoding join read it again.
+    row per column. The dictionary is written once as a table, because every
+    column's encoding join reads it again.
     """
     wide = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
     stacked = wide.unpivot([], list(columns), "column_name", "value")
@@ -119,44 +118,36 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(codes, "label_codes")
 
 
-def encode(df: DataFrame, codes: DataFrame, column: str, broadcast: bool) -> DataFrame:
-    """Add ``{column}_enc`` from a dictionary built by :func:`label_codes`.
-
-    ``broadcast`` should come from a size check of the whole dictionary.
-    """
+def encode(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    """Add ``{column}_enc`` from a dictionary built by :func:`label_codes`."""
     one = codes.where(F.col("column_name") == column).select(
         F.col("value").alias(column), F.col("code").alias(f"{column}_enc"))
-    return df.join(F.broadcast(one) if broadcast else one, column)
+    return df.join(one, column)
 
 
 PRODUCT_KEYS = ("medicament", "pharmacie", "mois", "trimestre", "saison", "categorie", "ville",
                 "region", "pfht", "stock", "marge")
 
 
-def product_base(training: DataFrame) -> DataFrame:
-    """Dated sale lines with month and quarter, and no null product-model key."""
-    base = (training.where(F.col("date_vente").isNotNull())
-            .withColumns({"mois": F.month("date_vente"), "trimestre": F.quarter("date_vente")}))
-    return base.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in PRODUCT_KEYS)))
+def product_groups(training: DataFrame) -> DataFrame:
+    """Boxes, lines and revenue per combination of the product model's keys, nulls included,
+    over the dated sale lines. Written once, as codes and demand are both read from it."""
+    dated = (training.where(F.col("date_vente").isNotNull())
+             .withColumns({"mois": F.month("date_vente"), "trimestre": F.quarter("date_vente")}))
+    return materialize(dated.groupBy(*PRODUCT_KEYS).agg(
+        F.sum("quantite").cast("bigint").alias("quantite_totale"),
+        F.count(F.lit(1)).alias("nb_transactions"),
+        F.sum("prix_vente").cast("double").alias("ca_total")), "product_groups")
 
 
-def product_monthly_demand(training: DataFrame, keep_names: bool = False) -> DataFrame:
-    """Boxes, lines and revenue per product, pharmacy and month, with label codes.
+def encoded_demand(groups: DataFrame, codes: DataFrame, keep_names: bool = False) -> DataFrame:
+    """:func:`product_groups` without null keys, text keys replaced by their codes.
 
-    Text keys (saison and categorie as stored on the sale, city, region, pharmacy
-    and product names) are replaced by zero-based codes in code-point order; rows
-    with a null key are left out. With ``keep_names`` the product, pharmacy and
-    tier names stay alongside the codes.
+    With ``keep_names`` the product, pharmacy and tier names stay alongside the codes.
     """
-    base = product_base(training)
-    groups = base.groupBy(*PRODUCT_KEYS).agg(
-        F.sum("quantite").cast("bigint").alias("quantite_totale"),
-        F.count(F.lit(1)).alias("nb_transactions"),
-        F.sum("prix_vente").cast("double").alias("ca_total"))
-    codes = label_codes(base, PRODUCT_TEXT)
-    small = has_at_most(codes, DEFAULT_BROADCAST_ROWS)
+    groups = groups.dropna(subset=list(PRODUCT_KEYS))
     for column in PRODUCT_TEXT:
-        groups = encode(groups, codes, column, small)
+        groups = encode(groups, codes, column)
     cols = ["medicament_enc", "pharmacie_enc", "mois", "trimestre", "saison_enc",
             "categorie_enc", "ville_enc", "region_enc",
             F.col("pfht").cast("double").alias("pfht"), "stock",
@@ -167,6 +158,17 @@ def product_monthly_demand(training: DataFrame, keep_names: bool = False) -> Dat
     return groups.select(*cols)
 
 
+def product_monthly_demand(training: DataFrame) -> DataFrame:
+    """Boxes, lines and revenue per product, pharmacy and month, with label codes.
+
+    Text keys (saison and categorie as stored on the sale, city, region, pharmacy and
+    product names) become zero-based codes in code-point order, numbered over all dated
+    sale lines; groups with a null key are left out after that.
+    """
+    groups = product_groups(training)
+    return encoded_demand(groups, label_codes(groups, PRODUCT_TEXT))
+
+
 def product_demand_groups(training: DataFrame) -> DataFrame:
     """Boxes per (product, pharmacy, month, saison and tier as stored, city, region)."""
     base = training.where(F.col("date_vente").isNotNull()).withColumn("mois", F.month("date_vente"))

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_dimension
 
 # Smallest positive double step at 1.0; guards the percentage error of a zero actual.
 MACHINE_EPSILON = sys.float_info.epsilon
@@ -38,8 +37,8 @@ def reference_forecasts(split: DataFrame, keys: Sequence[str] = ("pharmacie", "c
     tier = train.groupBy("categorie").agg(F.avg("quantite_totale").alias("_tier"))
     pharmacy_tier = train.groupBy("pharmacie", "categorie").agg(
         F.avg("quantite_totale").alias("_pt"))
-    t = join_dimension(test, tier, "categorie", "left")
-    t = join_dimension(t, pharmacy_tier, ["pharmacie", "categorie"], "left")
+    t = test.join(tier, "categorie", "left")
+    t = t.join(pharmacy_tier, ["pharmacie", "categorie"], "left")
     tier_mean = F.coalesce(F.col("_tier"), overall)
     forecasts = {"mean": overall, "tier_mean": tier_mean,
                  "pharmacy_tier_mean": F.coalesce(F.col("_pt"), tier_mean)}

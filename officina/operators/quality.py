@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.pricing import sale_price
 from ..sources.tables import Tables
-from .joins import join_dimension
 
 # Required (NOT NULL) columns beyond the primary keys, in table order.
 REQUIRED_COLUMNS = (
@@ -94,7 +93,7 @@ def constraint_report(t: Tables) -> DataFrame:
 def sale_price_audit(ventes: DataFrame, medicaments: DataFrame) -> DataFrame:
     """Sale lines whose stored price differs from the regulated price of the product."""
     products = medicaments.select("id_medicament", "categorie", "pfht")
-    df = join_dimension(ventes.drop("categorie"), products, "id_medicament")
+    df = ventes.drop("categorie").join(products, "id_medicament")
     expected = sale_price("pfht", "categorie", "quantite")
     return (df.withColumn("prix_attendu", expected)
             .where(F.col("prix_attendu").isNotNull() & F.col("prix_vente").isNotNull()
@@ -110,9 +109,8 @@ def tier_mismatch_sales(ventes: DataFrame, medicaments: DataFrame) -> DataFrame:
     Text is compared exactly (case and spaces count); one null side is a mismatch.
     """
     products = medicaments.select("id_medicament", F.col("categorie").alias("categorie_produit"))
-    df = join_dimension(
-        ventes.select("id_medicament", F.col("categorie").alias("categorie_vente"), "prix_vente"),
-        products, "id_medicament")
+    lines = ventes.select("id_medicament", F.col("categorie").alias("categorie_vente"), "prix_vente")
+    df = lines.join(products, "id_medicament")
     return (df.where(~F.col("categorie_vente").eqNullSafe(F.col("categorie_produit")))
             .groupBy("categorie_vente", "categorie_produit")
             .agg(F.count(F.lit(1)).alias("lignes"),

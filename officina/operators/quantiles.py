@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .joins import small_enough
 from .ranking import running_totals
 
 
@@ -75,7 +74,7 @@ def _quantiles_from_ranked(ranked: DataFrame, probs: dict[str, float], keys: lis
     starts = ranked.groupBy(*keys).agg(
         F.min("_before_global").alias("_start"), F.sum("c").alias("n"),
         F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum("c").cast("double")).alias("mean"))
-    local = (ranked.join(small_enough(starts), keys)
+    local = (ranked.join(starts, keys)
              .withColumn("_before", F.col("_before_global") - F.col("_start")))
     h = {name: (F.col("n") - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
     aggs = []
@@ -120,7 +119,7 @@ def box_stats_from_counts(counts: DataFrame, keys: Sequence[str] = ("column_name
                       (F.col("q1") - F.lit(1.5) * iqr).alias("_lo_fence"),
                       (F.col("q3") + F.lit(1.5) * iqr).alias("_hi_fence"))
     v, c = F.col("value"), F.col("c")
-    joined = ranked.join(small_enough(fences), keys)
+    joined = ranked.join(fences, keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("whisker_lo"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("whisker_hi"),

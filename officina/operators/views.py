@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from ..functions.economics import line_economics
 from ..sources.tables import Tables
-from .joins import DEFAULT_BROADCAST_ROWS, join_dimension, join_fixed
 
 
 def city_dim(t: Tables) -> DataFrame:
     """id_ville, ville, region: each city with the name of its region."""
     villes = t.villes.select("id_ville", F.col("nom_ville").alias("ville"), "id_region")
     regions = t.regions.select("id_region", F.col("nom_region").alias("region"))
-    return join_fixed(villes, regions, "id_region").drop("id_region")
+    return villes.join(regions, "id_region").drop("id_region")
 
 
 def pharmacy_dim(t: Tables) -> DataFrame:
     """Each pharmacy with its city and region names (pharmacies in a known city only)."""
     ph = t.pharmacies.select("id_pharmacie", F.col("nom").alias("pharmacie"), "id_ville",
                              "id_grossiste", "stock", "marge")
-    return join_fixed(ph, city_dim(t), "id_ville")
+    return ph.join(city_dim(t), "id_ville")
 
 
 def product_dim(t: Tables, categorie_alias: str = "categorie") -> DataFrame:
@@ -41,59 +40,58 @@ def patient_dim(t: Tables) -> DataFrame:
     return t.patients.select("id_patient", F.col("nom").alias("patient"))
 
 
-def _sales_core(t: Tables, with_patient: bool, sale_tier: bool,
-                max_rows: int) -> DataFrame:
+def _sales_core(t: Tables, with_patient: bool, sale_tier: bool) -> DataFrame:
     ventes = t.ventes
     if not sale_tier:
         ventes = ventes.drop("categorie")
     products = product_dim(t, "categorie" if not sale_tier else "categorie_produit")
     if sale_tier:
         products = products.drop("categorie_produit")
-    df = join_dimension(ventes, pharmacy_dim(t), "id_pharmacie", max_rows=max_rows)
-    df = join_dimension(df, products, "id_medicament", max_rows=max_rows)
+    df = ventes.join(pharmacy_dim(t), "id_pharmacie")
+    df = df.join(products, "id_medicament")
     if with_patient:
-        df = join_dimension(df, patient_dim(t), "id_patient", max_rows=max_rows)
+        df = df.join(patient_dim(t), "id_patient")
     return df
 
 
-def global_view(t: Tables, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def global_view(t: Tables) -> DataFrame:
     """Six-table sales view; ``categorie`` is the tier keyed on the sale."""
-    df = _sales_core(t, with_patient=True, sale_tier=True, max_rows=max_rows)
+    df = _sales_core(t, with_patient=True, sale_tier=True)
     return df.select("id_vente", "date_vente", "saison", "quantite", "prix_vente",
                      "categorie", "medicament", "pfht", "pharmacie", "stock", "marge",
                      "ville", "region", "patient")
 
 
-def analysis_sales(t: Tables, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def analysis_sales(t: Tables) -> DataFrame:
     """Six-table sales view for analysis; ``categorie`` is the product's own tier."""
-    df = _sales_core(t, with_patient=True, sale_tier=False, max_rows=max_rows)
+    df = _sales_core(t, with_patient=True, sale_tier=False)
     return df.select("id_vente", "region", "ville", "patient", "pharmacie", "id_grossiste",
                      "medicament", "categorie", "quantite", "prix_vente", "date_vente",
                      "saison", "pfht", "stock", "marge")
 
 
-def sales_with_economics(t: Tables, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_with_economics(t: Tables) -> DataFrame:
     """:func:`analysis_sales` plus decimal ``ca``, ``cout`` and ``profit``."""
-    return line_economics(analysis_sales(t, max_rows), ratios=False)
+    return line_economics(analysis_sales(t), ratios=False)
 
 
-def training_sales(t: Tables, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def training_sales(t: Tables) -> DataFrame:
     """Five-table view without patients, so sales with no patient survive.
 
     ``categorie`` and ``saison`` are as stored on the sale.
     """
-    df = _sales_core(t, with_patient=False, sale_tier=True, max_rows=max_rows)
+    df = _sales_core(t, with_patient=False, sale_tier=True)
     return df.select("id_vente", "date_vente", "quantite", "prix_vente", "categorie",
                      "saison", "medicament", "pfht", "pharmacie", "stock", "marge",
                      "ville", "region")
 
 
-def wholesaler_deliveries(t: Tables, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def wholesaler_deliveries(t: Tables) -> DataFrame:
     """Deliveries with their delivering wholesaler and receiving pharmacy."""
     grossistes = t.grossistes.select("id_grossiste", "nom_grossiste", "capacite_livraison")
     pharmacies = t.pharmacies.select("id_pharmacie", F.col("nom").alias("pharmacie"))
-    df = join_dimension(t.approvisionnement, grossistes, "id_grossiste", max_rows=max_rows)
-    df = join_dimension(df, pharmacies, "id_pharmacie", max_rows=max_rows)
+    df = t.approvisionnement.join(grossistes, "id_grossiste")
+    df = df.join(pharmacies, "id_pharmacie")
     return df.select("id_appro", "id_grossiste", "nom_grossiste", "capacite_livraison",
                      "id_pharmacie", "pharmacie", "id_medicament", "quantite_livree",
                      "date_livraison", "statut")

@@ -99,27 +99,33 @@ def product_monthly_demand(spark: SparkSession, location: str) -> DataFrame:
 
 
 PRODUCT_MONTHLY_DEMAND_SQL = TRAINING_CTE + """
-, base AS (
+, dated AS (
   SELECT *, CAST(month(date_vente) AS INTEGER) AS mois,
          CAST(quarter(date_vente) AS INTEGER) AS trimestre FROM training
-  WHERE date_vente IS NOT NULL AND medicament IS NOT NULL AND pharmacie IS NOT NULL
-    AND saison IS NOT NULL AND categorie IS NOT NULL AND ville IS NOT NULL
-    AND region IS NOT NULL AND pfht IS NOT NULL AND stock IS NOT NULL AND marge IS NOT NULL)
+  WHERE date_vente IS NOT NULL)
+, texts AS (SELECT medicament, pharmacie, saison, categorie, ville, region FROM dated)
+, code AS (
+  SELECT column_name, value,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT column_name, value
+        FROM (UNPIVOT texts ON COLUMNS(*) INTO NAME column_name VALUE value)))
 , g AS (
   SELECT medicament, pharmacie, mois, trimestre, saison, categorie, ville, region, pfht, stock,
          marge, CAST(sum(quantite) AS BIGINT) AS quantite_totale, count(*) AS nb_transactions,
          CAST(sum(prix_vente) AS DOUBLE) AS ca_total
-  FROM base GROUP BY ALL)
-SELECT CAST(dense_rank() OVER (ORDER BY medicament) - 1 AS INTEGER) AS medicament_enc,
-       CAST(dense_rank() OVER (ORDER BY pharmacie) - 1 AS INTEGER) AS pharmacie_enc,
-       mois, trimestre,
-       CAST(dense_rank() OVER (ORDER BY saison) - 1 AS INTEGER) AS saison_enc,
-       CAST(dense_rank() OVER (ORDER BY categorie) - 1 AS INTEGER) AS categorie_enc,
-       CAST(dense_rank() OVER (ORDER BY ville) - 1 AS INTEGER) AS ville_enc,
-       CAST(dense_rank() OVER (ORDER BY region) - 1 AS INTEGER) AS region_enc,
-       CAST(pfht AS DOUBLE) AS pfht, stock, CAST(marge AS DOUBLE) AS marge,
-       quantite_totale, nb_transactions, ca_total
+  FROM dated GROUP BY ALL)
+SELECT medicament_c.code AS medicament_enc, pharmacie_c.code AS pharmacie_enc, mois, trimestre,
+       saison_c.code AS saison_enc, categorie_c.code AS categorie_enc, ville_c.code AS ville_enc,
+       region_c.code AS region_enc, CAST(pfht AS DOUBLE) AS pfht, stock,
+       CAST(marge AS DOUBLE) AS marge, quantite_totale, nb_transactions, ca_total
 FROM g
+JOIN code medicament_c ON medicament_c.column_name = 'medicament' AND medicament_c.value = g.medicament
+JOIN code pharmacie_c ON pharmacie_c.column_name = 'pharmacie' AND pharmacie_c.value = g.pharmacie
+JOIN code saison_c ON saison_c.column_name = 'saison' AND saison_c.value = g.saison
+JOIN code categorie_c ON categorie_c.column_name = 'categorie' AND categorie_c.value = g.categorie
+JOIN code ville_c ON ville_c.column_name = 'ville' AND ville_c.value = g.ville
+JOIN code region_c ON region_c.column_name = 'region' AND region_c.value = g.region
+WHERE pfht IS NOT NULL AND stock IS NOT NULL AND marge IS NOT NULL
 """
 
 

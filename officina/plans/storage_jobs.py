@@ -1,30 +1,34 @@
-"""Storing the raw tables with their types and exporting the enriched sales."""
+"""Storing the raw tables with their types and exporting results as files."""
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import inventory, kpis
 from ..operators.enriched import enriched_sales
-from ..session import fresh_dir
+from ..operators.views import wholesaler_deliveries
+from ..session import fresh_dir, materialize, work_dir
 from ..sources import store
 from ..sources.schemas import SCHEMAS
-from .common import tables
+from .common import sales, tables
 
 
 def store_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the nine tables with their declared types and write them as typed tables.
 
-    The tables go to a new folder under the checkpoint folder; the write is done
-    twice, the second replacing the first, so the counts show that a rerun
-    replaces rather than appends. One row per table: rows read and rows written.
+    Each location has one folder of versions under the checkpoint folder. A run writes the
+    next version, which replaces the earlier ones for every reader (see
+    :func:`~officina.sources.store.latest_version`). One row per table: rows read and
+    rows written.
     """
     t = tables(spark, location)
-    target = fresh_dir(spark, "store_tables")
-    store.write_tables(t, target)
-    store.write_tables(t, target)
+    home = f"{work_dir(spark)}/stored_tables/{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    store.write_tables(t, store.next_version(spark, home))
+    target = store.latest_version(spark, home)
     counts = []
     for name in SCHEMAS:
         written = store.read_stored(spark, target, name).select(F.count(F.lit(1))).scalar()
@@ -42,4 +46,29 @@ def export_enriched_sales(spark: SparkSession, location: str) -> DataFrame:
     df = enriched_sales(tables(spark, location))
     path = f"{fresh_dir(spark, 'enriched_sales')}/csv"
     store.export_table(df, path, "csv")
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+    return store.read_export(spark, path, df.schema)
+
+
+def export_indicators(spark: SparkSession, location: str) -> DataFrame:
+    """Write the pharmacy, city, wholesaler and stock-out indicators as CSV folders.
+
+    The joined sales are written once and all tables but the wholesalers' are worked out
+    from them. Returns, from the files read back, each table's rows and its total revenue,
+    for the wholesalers the boxes delivered.
+    """
+    lines = materialize(sales(spark, location), "indicator_sales")
+    indicators = {
+        "performance_pharmacies": kpis.pharmacy_performance(lines),
+        "kpi_pharmacies": kpis.pharmacy_margin(lines),
+        "kpi_villes": kpis.profitability_by(lines, "ville"),
+        "grossistes": kpis.wholesaler_utilization(wholesaler_deliveries(tables(spark, location))),
+        "ruptures_stock": inventory.low_stock_sales(lines).withColumnRenamed("prix_vente", "ca"),
+    }
+    folder, found = fresh_dir(spark, "indicators"), []
+    for name, table in indicators.items():
+        store.export_table(table, f"{folder}/{name}", "csv")
+        total = F.sum("total_livre" if name == "grossistes" else "ca").cast("double")
+        found.append(store.read_export(spark, f"{folder}/{name}", table.schema).agg(
+            F.count(F.lit(1)).alias("nb_lignes"), F.coalesce(total, F.lit(0.0)).alias("total"))
+            .select(F.lit(name).alias("table_name"), "nb_lignes", "total"))
+    return reduce(DataFrame.unionByName, found)

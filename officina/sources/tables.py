@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import SCHEMAS
 
+# Null needs a sign of its own, as empty strings are written as such.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 _SUFFIX = {"parquet": ".parquet", "csv": ".csv", "json": ".json", "orc": ".orc"}
 
 
@@ -28,7 +32,7 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     """Read one table with its declared schema."""
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST")
+        reader = reader.options(**CSV_OPTIONS).option("multiLine", True).option("mode", "FAILFAST")
     return reader.load(table_path(location, name, fmt, suffix))
 
 

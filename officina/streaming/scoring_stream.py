@@ -55,9 +55,10 @@ def score_stream(spark: SparkSession, source: str, models: Mapping[str, Pipeline
     Run it again with the same ``output`` and ``checkpoint`` after new files
     arrive to score only those.
     """
-    query = start_scoring(request_stream(spark, source, file_glob, max_files_per_trigger),
-                          models, output, checkpoint)
+    requests = request_stream(spark, source, file_glob, max_files_per_trigger)
+    query = start_scoring(requests, models, output, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output)
+    # The declared columns, so that an output without rows can be read as well.
+    return spark.read.schema(score_requests(requests, models).schema).parquet(output)

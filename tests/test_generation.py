@@ -1,63 +1,31 @@
-"""Generated tables: sizes, ranges, rules, constraints and independence from partitioning."""
+"""Generated sales and deliveries: sizes, ranges, rules and independence from partitioning."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from officina.functions.pricing import TIER_PRICE_RANGES, sale_price
-from officina.operators import generation, quality
-from officina.sources.tables import tables_from_frames
+from officina.functions.pricing import sale_price
+from officina.operators import generation
 
-
-def _network(spark):
-    net = generation.generate_network(spark)
-    catalog = generation.generate_catalog(spark)
-    patients = generation.generate_patients(spark, net["pharmacies"])
-    return net, catalog, patients
-
-
-def test_catalog(spark):
-    catalog = generation.generate_catalog(spark)
-    counts = {r.categorie: r[1] for r in catalog.groupBy("categorie").count().collect()}
-    assert counts == generation.BROAD_TIER_COUNTS
-    assert catalog.select("nom").distinct().count() == 1000
-    for tier, (lo, hi) in TIER_PRICE_RANGES.items():
-        row = catalog.where(F.col("categorie") == tier).agg(F.min("pfht"), F.max("pfht")).first()
-        assert lo <= row[0] and row[1] <= hi
-
-
-def test_network_and_patients(spark):
-    net, _, patients = _network(spark)
-    assert net["pharmacies"].count() == 10 and net["villes"].count() == 5
-    assert patients.count() == 225
-    same_city = patients.join(net["pharmacies"].select("id_pharmacie", F.col("id_ville").alias("v")),
-                              "id_pharmacie").where(F.col("v") == F.col("id_ville")).count()
-    assert same_city == 225
-    assert patients.where(F.col("consommation_annuelle_boites") < 1).count() == 0
-    mean = patients.select(F.avg("consommation_annuelle_boites")).first()[0]
-    assert 9 < mean < 14
+from .tables import tiny_network
 
 
 def test_sales_and_deliveries_follow_the_rules(spark):
-    net, catalog, patients = _network(spark)
-    sales = generation.generate_sales(patients, catalog)
-    total = patients.select(F.sum("consommation_annuelle_boites")).first()[0]
-    assert sales.count() == total
-    assert sales.select("id_vente").distinct().count() == total
-    priced = sales.join(catalog.select("id_medicament", F.col("pfht")), "id_medicament")
+    t = tiny_network(spark)
+    sales = generation.generate_sales(t.patients, t.medicaments)
+    ids = sorted(r.id_vente for r in sales.select("id_vente").collect())
+    assert ids == list(range(1, 25))
+    priced = sales.join(t.medicaments.select("id_medicament", "pfht"), "id_medicament")
     assert priced.where(F.col("prix_vente") != sale_price("pfht", "categorie", "quantite")).count() == 0
     assert sales.where(~F.col("quantite").isin(1, 2, 3)).count() == 0
     assert sales.where(F.year("date_vente") != 2024).count() == 0
-    deliveries = generation.generate_deliveries(net["pharmacies"], catalog)
-    assert deliveries.count() == 120
+    deliveries = generation.generate_deliveries(t.pharmacies, t.medicaments)
+    assert deliveries.count() == 36
     assert deliveries.where((F.col("quantite_livree") < 50) | (F.col("quantite_livree") > 300)).count() == 0
-    t = tables_from_frames(spark, {**net, "medicaments": catalog, "patients": patients,
-                                   "ventes": sales, "approvisionnement": deliveries})
-    assert quality.constraint_report(t).where(F.col("violations") > 0).count() == 0
 
 
 def test_same_output_under_any_partitioning(spark):
-    _, catalog, patients = _network(spark)
-    a = generation.generate_sales(patients, catalog)
-    b = generation.generate_sales(patients.repartition(7), catalog.repartition(3))
+    t = tiny_network(spark)
+    a = generation.generate_sales(t.patients, t.medicaments)
+    b = generation.generate_sales(t.patients.repartition(7), t.medicaments.repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -18,12 +18,12 @@ from .tables import tiny_network
 def test_shuffle_join_path_gives_the_same_rows(spark):
     t = tiny_network(spark)
     broadcast = views.analysis_sales(t).collect()
-    # Dimensions over the bound get no hint; with Spark's own size-based
-    # broadcast off as well, the joins must run as shuffle joins.
+    # No dimension carries a hint, so with Spark's size-based broadcast off the
+    # joins must run as shuffle joins.
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = views.analysis_sales(t, max_rows=0)
+        shuffled = views.analysis_sales(t)
         plan = io.StringIO()
         with contextlib.redirect_stdout(plan):
             shuffled.explain()
