@@ -21,7 +21,7 @@ from officina.session import materialize
 
 UNKNOWN = "und"
 PROFILE_GRAMS = 300
-# Labelled documents per language that profiles are learned from.
+# Labelled documents per language that profiles are learned from, about.
 TRAINING_DOCUMENTS = 5_000
 # Profiles pass through the driver: this many languages of PROFILE_GRAMS n-grams each.
 MAX_LANGUAGES = 8_000
@@ -108,25 +108,24 @@ def learn_profiles(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
                    length: int = PROFILE_GRAMS) -> Profiles:
     """Profiles from ``doc_id, text, lang``, for every language that ``docs`` labels.
 
-    Rows without a label or text are left out. At most ``documents`` per language are
+    Rows without a label or text are left out. About ``documents`` per language are
     used, those with the lowest hash of their doc_id, which bounds the fitting.
     """
     known = docs.where("lang is not null and text is not null")
-    # The hash up to which documents are used, one line per language, so that texts stay
-    # where they are. Rows with the same doc_id are used together.
-    place = F.xxhash64(F.col("doc_id").cast("string"))
-    ranked = Window.partitionBy("lang").orderBy("place")
-    limits = (known.select("lang", place.alias("place")).withColumn("n", F.row_number().over(ranked))
-              .where(F.col("n") <= documents).groupBy("lang").agg(F.max("place").alias("limit")))
-    sample = known.join(limits, "lang").where(place <= F.col("limit"))
+    counts = known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    parts = known.sparkSession.createDataFrame(
+        [(r["lang"], documents / r["count"]) for r in counts], "lang string, part double")
+    # A hash of the doc_id as a number from 0 to 1; the table of a line per language is broadcast.
+    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 12) / float(1 << 52)
+    sample = known.join(F.broadcast(parts), "lang").where(place <= F.col("part"))
     grams = sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     lists = (grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
              .withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= length)
              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram"))).alias("grams"))
-             .limit(MAX_LANGUAGES + 1).collect())
-    if len(lists) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+             .collect())
     return Profiles({r["lang"]: [g["gram"] for g in r["grams"]] for r in lists}, length)
 
 
