@@ -131,5 +131,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     single job, and later scans read only the columns they need.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    # Zstandard keeps tables that hold texts much smaller than the default codec.
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
