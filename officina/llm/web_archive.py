@@ -8,13 +8,14 @@ and the record's place in it, so that a rerun gives the same), ISO dates, record
 and SHA-1 digests. Records whose payload another one has become ``revisit`` records,
 which keep the HTTP headers and refer to the record with the payload.
 
-Archives are read whole by one task each, so keep them to some tens of megabytes, as
-:func:`write_warc` does.
+Archives may be compressed with gzip. One task reads each of them whole, so keep them to
+some tens of megabytes.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -33,6 +34,9 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Records per WARC file at most, which bounds what a reading task holds.
+FILE_RECORDS = 5_000
+
 CAPTURES = ("record_id string, url string, ip string, date string, http_head string, payload binary, "
             "payload_bytes long, payload_digest string")
 WARC_ROWS = ("record_id string, record_type string, refers_to string, url string, date string, "
@@ -103,8 +107,9 @@ def _records(read: Callable[[str, bytes], Iterator[dict]], schema: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = []
-                for row in read(path.as_py().rsplit("/", 1)[-1], content.as_py()):
+                rows, data = [], content.as_py()
+                data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+                for row in read(path.as_py().rsplit("/", 1)[-1], data):
                     rows.append(row)
                     if len(rows) == 256:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
@@ -156,8 +161,7 @@ def warc_record(row: dict) -> bytes:
 
 
 def write_warc(captures: DataFrame, folder: str) -> None:
-    """Write WARC files. The partitions, and so the files, are evened out to the advisory
-    size of adaptive execution."""
+    """Write WARC files, compressed with gzip."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
@@ -165,8 +169,8 @@ def write_warc(captures: DataFrame, folder: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
 
     # The text writer puts the last line feed of each record; the cast keeps the bytes as they are.
-    captures.hint("rebalance").mapInArrow(write, "record binary").select(
-        F.col("record").cast("string")).write.text(folder)
+    captures.mapInArrow(write, "record binary").select(F.col("record").cast("string")).write.option(
+        "maxRecordsPerFile", FILE_RECORDS).text(folder, compression="gzip")
 
 
 def warc_rows(name: str, content: bytes) -> Iterator[dict]:
@@ -196,12 +200,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, folder).mapInArrow(_records(warc_rows, WARC_ROWS), WARC_ROWS)
 
 
-def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order,
-                min_bytes: int = 0) -> DataFrame:
-    """Convert the ARC files of a folder and return the records read back from the WARC files.
+def arc_to_warc(archives: DataFrame, folder: str, order, min_bytes: int = 0) -> DataFrame:
+    """Convert ARC archives, such as :func:`read_archives` returns, to WARC files in ``folder``
+    and return the records read back from there.
 
     ``order`` is a column over the captures; of equal payloads, the last one stays whole.
     """
-    captures = materialize(convert_arc(read_archives(spark, arc_folder)), "captures")
-    write_warc(mark_revisits(captures, order, min_bytes), warc_folder)
-    return read_warc(spark, warc_folder)
+    captures = materialize(convert_arc(archives), "captures")
+    write_warc(mark_revisits(captures, order, min_bytes), folder)
+    return read_warc(archives.sparkSession, folder)
