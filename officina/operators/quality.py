@@ -2,7 +2,7 @@
 
 The source database declares primary keys, required columns and foreign keys
 but never enforces the foreign keys. These checks count the violations with
-distributed aggregates and anti-joins; nothing is collected.
+distributed aggregates and anti-joins, or set the lines at fault apart; nothing is collected.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.pricing import sale_price
+from ..functions.pricing import TIERS, sale_price
 from ..sources.tables import Tables
 
 # Required (NOT NULL) columns beyond the primary keys, in table order.
@@ -58,10 +58,40 @@ PRIMARY_KEYS = (
 )
 
 
-def _check(table: str, rule: str, column: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.lit(column).alias("column_name"),
-                             F.col("v").cast("bigint").alias("violations"))
+def _declared_checks(t: Tables, table: str, key: str) -> DataFrame:
+    """Repeated keys and nulls of one table in a single pass; its foreign keys start at zero."""
+    required = [c for name, c in REQUIRED_COLUMNS if name == table]
+    counts = t[table].agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("_repeated"),
+                          *[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    checks = [("duplicate_key", key, F.col("_repeated")),
+              *[("not_null", c, F.col(c)) for c in required],
+              *[("foreign_key", c, F.lit(0)) for name, c, _, _ in FOREIGN_KEYS if name == table]]
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                 F.lit(c).alias("column_name"), v.cast("bigint").alias("violations"))
+        for rule, c, v in checks])))
+
+
+def _dangling_references(t: Tables) -> DataFrame:
+    """Rows per foreign key whose value stands in no row of the table it refers to.
+
+    Each table is read once and reduced to its distinct references before the shuffle, so a
+    value that many rows share costs no more than a rare one.
+    """
+    used, known = [], []
+    for table in dict.fromkeys(name for name, *_ in FOREIGN_KEYS):
+        columns = [c for name, c, _, _ in FOREIGN_KEYS if name == table]
+        used.append(t[table].select(*[F.col(c).cast("bigint").alias(c) for c in columns])
+                    .unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
+                    .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("violations"))
+                    .withColumn("table_name", F.lit(table)))
+    for ref, key in dict.fromkeys((ref, key) for _, _, ref, key in FOREIGN_KEYS):
+        users = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"))
+                          for name, c, target, _ in FOREIGN_KEYS if target == ref])
+        known.append(t[ref].select(F.col(key).cast("bigint").alias("value"), F.inline(users)))
+    used, known = reduce(DataFrame.unionByName, used), reduce(DataFrame.unionByName, known)
+    return used.join(known, ["table_name", "column_name", "value"], "left_anti").select(
+        "table_name", F.lit("foreign_key").alias("rule"), "column_name", "violations")
 
 
 def constraint_report(t: Tables) -> DataFrame:
@@ -69,25 +99,35 @@ def constraint_report(t: Tables) -> DataFrame:
 
     * duplicate_key: rows minus distinct non-null keys, counted exactly;
     * not_null: null values in a required column;
-    * foreign_key: non-null values matching no key of the referenced table,
-      counted with a left anti-join against the referenced keys.
+    * foreign_key: non-null values matching no key of the referenced table.
+    """
+    parts = [_declared_checks(t, table, key) for table, key in PRIMARY_KEYS]
+    found = reduce(DataFrame.unionByName, [*parts, _dangling_references(t)])
+    return found.groupBy("table_name", "rule", "column_name").agg(
+        F.sum("violations").alias("violations"))
+
+
+def clean_sales(t: Tables) -> DataFrame:
+    """The distinct sale lines with tidy tiers, and in ``motif`` why a line is rejected.
+
+    A tier written in another case or with spaces around it is corrected; other values stay.
+    Lines equal in all columns then count once. ``motif`` names the first column at fault: an
+    ``id_vente`` that several different lines carry, or a patient, pharmacy or product that
+    its table does not hold. It is null for accepted lines, and nulls are no fault.
     """
-    checks = []
-    for table, key in PRIMARY_KEYS:
-        df = t[table]
-        checks.append(_check(table, "duplicate_key", key, df.agg(
-            (F.count(F.lit(1)) - F.count_distinct(key)).alias("v"))))
-    for table, column in REQUIRED_COLUMNS:
-        checks.append(_check(table, "not_null", column,
-                             t[table].agg(F.count_if(F.col(column).isNull()).alias("v"))))
-    for table, column, ref_table, ref_key in FOREIGN_KEYS:
-        keys = t[ref_table].select(F.col(ref_key).alias(column)).where(
-            F.col(column).isNotNull())
-        dangling = (t[table].select(column).where(F.col(column).isNotNull())
-                    .join(keys, column, "left_anti"))
-        checks.append(_check(table, "foreign_key", column,
-                             dangling.agg(F.count(F.lit(1)).alias("v"))))
-    return reduce(DataFrame.unionByName, checks)
+    tier = F.upper(F.trim("categorie"))
+    lines = t.ventes.withColumn(
+        "categorie", F.when(tier.isin(*TIERS), tier).otherwise(F.col("categorie"))).distinct()
+    shared = lines.groupBy("id_vente").count().where("count > 1").select(
+        "id_vente", F.lit(True).alias("_shared"))
+    checked = lines.join(shared, "id_vente", "left")
+    motif = F.when(F.col("_shared"), "id_vente")
+    for column, ref in (("id_patient", "patients"), ("id_pharmacie", "pharmacies"),
+                        ("id_medicament", "medicaments")):
+        known = t[ref].select(column, F.lit(True).alias(f"_{ref}")).distinct()
+        checked = checked.join(known, column, "left")
+        motif = motif.when(F.col(column).isNotNull() & F.col(f"_{ref}").isNull(), column)
+    return checked.select(*lines.columns, motif.alias("motif"))
 
 
 def sale_price_audit(ventes: DataFrame, medicaments: DataFrame) -> DataFrame:

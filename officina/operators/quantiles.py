@@ -161,13 +161,13 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 
     Bins run from the minimum to the maximum (widened by 0.5 on each side when
     they are equal); bin ``k`` covers ``[lo + (k-1)w, lo + kw)`` and the last one
-    is closed. Every bin is returned, empty ones with ``n = 0``. The range comes
-    from one aggregate row read ahead of the counting pass, so the bin expression
-    is a plain arithmetic on literals inside the scan's generated code.
+    is closed. Every bin is returned, empty ones with ``n = 0``. The rows are read
+    once, into a table of distinct values with their counts; the range and the bins
+    come from that table.
     """
-    x = F.col(column).cast("double")
-    values = df.select(x.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     spark = df.sparkSession
+    values = materialize(value_counts(df, [column]).select(F.col("value").alias("_v"), "c"),
+                         "histogram_values")
     schema = "bin int, lo_edge double, hi_edge double, n bigint"
     lo0, hi0 = values.agg(F.min("_v"), F.max("_v")).first()
     if lo0 is None:
@@ -182,7 +182,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
          .when(v >= F.lit(lo) + guess.cast("double") * F.lit(width), guess + 1)
          .otherwise(guess))
     k = F.least(F.greatest(k, F.lit(1)), F.lit(bins))
-    counts = values.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy(k.alias("bin")).agg(F.sum("c").alias("n"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = all_bins.select(
         "bin",

@@ -1,4 +1,4 @@
-"""Data-quality reports: constraint violations, price audit, tier mismatches, calendar."""
+"""Data-quality reports: constraint violations, cleaning, price audit, tier mismatches, calendar."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import quarter_of_month, season3, season4
 from ..operators import quality
+from ..session import fresh_dir
 from .common import tables
 
 
@@ -33,6 +34,39 @@ def _constraint_sql() -> str:
 CONSTRAINT_REPORT_SQL = _constraint_sql()
 
 
+def clean_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Sale lines after cleaning, each rejected one with its reason.
+
+    One write leaves two tables in a new folder under the checkpoint folder:
+    ``lignes=acceptees`` and ``lignes=rejetees``.
+    """
+    path = fresh_dir(spark, "clean_sales")
+    cleaned = quality.clean_sales(tables(spark, location))
+    cleaned.withColumn("lignes", F.when(F.col("motif").isNull(), "acceptees").otherwise("rejetees")
+                       ).write.partitionBy("lignes").parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
+
+
+CLEAN_SALES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT id_vente, id_patient, id_pharmacie, id_medicament, quantite, prix_vente,
+         CASE WHEN upper(trim(categorie)) IN ('T1', 'T2', 'T3', 'T4') THEN upper(trim(categorie))
+              ELSE categorie END AS categorie, date_vente, saison
+  FROM ventes)
+SELECT *, CASE
+    WHEN id_vente IN (SELECT id_vente FROM lines WHERE id_vente IS NOT NULL
+                      GROUP BY id_vente HAVING count(*) > 1) THEN 'id_vente'
+    WHEN id_patient IS NOT NULL AND NOT EXISTS
+         (SELECT 1 FROM patients p WHERE p.id_patient = lines.id_patient) THEN 'id_patient'
+    WHEN id_pharmacie IS NOT NULL AND NOT EXISTS
+         (SELECT 1 FROM pharmacies p WHERE p.id_pharmacie = lines.id_pharmacie) THEN 'id_pharmacie'
+    WHEN id_medicament IS NOT NULL AND NOT EXISTS
+         (SELECT 1 FROM medicaments m WHERE m.id_medicament = lines.id_medicament) THEN 'id_medicament'
+  END AS motif
+FROM lines
+"""
+
+
 def sale_price_audit(spark: SparkSession, location: str) -> DataFrame:
     """Sale lines whose stored price differs from the regulated price."""
     t = tables(spark, location)
