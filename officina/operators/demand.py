@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import quarter_of_month, season4
@@ -19,10 +19,13 @@ from .ranking import running_totals
 
 CATEGORY_KEYS = ("pharmacie", "categorie", "ville", "region")
 CATEGORY_NUMERIC = ("mois", "trimestre", "stock_moyen", "marge_moyenne", "pfht_moyen")
+YEARLY_NUMERIC = ("annee", *CATEGORY_NUMERIC)
 CATEGORY_TEXT = ("pharmacie", "categorie", "ville", "region", "saison")
 
 MIN_DEMAND = 5
 LAST_TRAIN_MONTH = 9
+# The seeded split counts groups in 2**16 ranges of hashes: a small table at any scale.
+HASH_RANGE_BITS = 16
 
 
 def mean_of(col: str) -> Column:
@@ -74,6 +77,37 @@ def category_demand_split(training: DataFrame) -> DataFrame:
     return temporal_split(min_demand(category_monthly_demand(training)))
 
 
+def yearly_demand_split(training: DataFrame, first_test_month: str) -> DataFrame:
+    """Tier demand with years kept apart, split at a date.
+
+    Groups of at least five boxes before ``first_test_month`` (``YYYY-MM-01``) are
+    ``'train'``, all later ones ``'test'``, so no model learns from sales after its test rows.
+    """
+    groups = min_demand(category_monthly_demand(training, by_year=True)).drop("nb_lignes")
+    month = F.make_date("annee", "mois", F.lit(1))
+    return groups.withColumns({
+        "trimestre": quarter_of_month("mois"), "saison": season4("mois"),
+        "jeu": F.when(month < F.lit(first_test_month).cast("date"), "train").otherwise("test")})
+
+
+def network_months(pharmacies: DataFrame, villes: DataFrame, regions: DataFrame,
+                   medicaments: DataFrame, tiers: Sequence[str]) -> DataFrame:
+    """The model inputs of every pharmacy, tier and calendar month, sold or not.
+
+    Stock and margin are the pharmacy's own, the price is the tier's mean in the catalogue.
+    Pharmacies without a known city and region are left out.
+    """
+    prices = medicaments.groupBy("categorie").agg(mean_of("pfht").alias("pfht_moyen"))
+    placed = (pharmacies.join(villes.select("id_ville", "id_region", F.col("nom_ville").alias("ville")), "id_ville")
+              .join(regions.select("id_region", F.col("nom_region").alias("region")), "id_region"))
+    months = (placed.select("id_pharmacie", F.col("nom").alias("pharmacie"), "ville", "region",
+                            F.col("stock").alias("stock_moyen"), F.col("marge").alias("marge_moyenne"),
+                            F.explode(F.array(*map(F.lit, tiers))).alias("categorie"))
+              .withColumn("mois", F.explode(F.sequence(F.lit(1), F.lit(12)))))
+    return months.join(prices, "categorie", "left").withColumns(
+        {"trimestre": quarter_of_month("mois"), "saison": season4("mois")})
+
+
 def seeded_split(groups: DataFrame, keys: Sequence[str], test_fraction: float = 0.2,
                  seed: int = 42) -> DataFrame:
     """Label a ``test_fraction`` of groups ``'test'`` and the rest ``'train'``.
@@ -81,13 +115,25 @@ def seeded_split(groups: DataFrame, keys: Sequence[str], test_fraction: float =
     Groups are ordered by a seeded hash of their key (the key itself breaks hash
     ties) and the first ``ceil(test_fraction * n)`` form the test set, so the
     split depends only on the seed and the keys, never on partitioning, and its
-    size is exact. The order is computed with distributed running totals.
+    size is exact. Counts per range of hashes tell in which range the set ends, and
+    only the groups of that range are sorted.
     """
-    hashed = groups.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-    ranked = running_totals(hashed, ["_h", *keys], position_col="_pos")
-    n_test = F.ceil(F.col("n_total").cast("double") * F.lit(float(test_fraction)))
-    return (ranked.withColumn("jeu", F.when(F.col("_pos") <= n_test, "test").otherwise("train"))
-            .drop("_h", "_pos", "n_total"))
+    key_hash = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    hashed = materialize(groups.withColumns({
+        "_h": key_hash, "_range": F.shiftright(key_hash, 64 - HASH_RANGE_BITS)}), "hashed_groups")
+    whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = hashed.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
+    n_test = F.ceil(F.sum("n").over(whole).cast("double") * F.lit(float(test_fraction)))
+    last = sizes.select("_range", (n_test - F.sum("n").over(Window.orderBy("_range")) + F.col("n"))
+                        .alias("wanted")).where("wanted > 0").orderBy(F.desc("_range")).first()
+    if last is None:
+        return hashed.withColumn("jeu", F.lit("train")).drop("_h", "_range")
+    position = F.row_number().over(Window.partitionBy("_range").orderBy("_h", *keys))
+    label = lambda test: F.when(test, "test").otherwise("train")
+    cut = hashed.where(F.col("_range") == last["_range"]).withColumn("jeu", label(position <= last["wanted"]))
+    rest = hashed.where(F.col("_range") != last["_range"]).withColumn(
+        "jeu", label(F.col("_range") < last["_range"]))
+    return rest.unionByName(cut).drop("_h", "_range")
 
 
 # --- the product-level table -------------------------------------------------------
