@@ -9,7 +9,8 @@ no sorting.
 
 Long copies are settled before that: where the ``LONG`` bytes from an anchor on also occur
 earlier, all windows within them repeat. What is left to sort are first occurrences
-that someone still needs, short repeats and the ends of long ones.
+that someone still needs, short repeats and the ends of long ones. Where one anchor still
+has more pieces than a task should sort, their windows are compared by digest instead.
 
 Documents are ordered by doc_id, nulls last; a row that repeats a whole other row, doc_id
 included, is the same document. Matches never cross documents.
@@ -18,6 +19,7 @@ included, is the same document. Matches never cross documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ LONG = 256
 # Rows, and bytes of text, that a task works on at a time; groups are never cut.
 ROWS_AT_ONCE = 1 << 17
 BYTES_AT_ONCE = 1 << 21
+# Pieces of text with one anchor that a task sorts; windows of more are compared by digest.
+SORTED_PIECES = 1 << 15
+ANCHOR = ("gram", "far", "doc", "mark", "at")
 
 _PLACE = np.uint64((1 << 28) - 1)
 _BYTE_HASHES = np.random.default_rng(0).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -116,14 +121,30 @@ def _later(*columns: np.ndarray) -> np.ndarray:
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors whose gram occurs again, and whether their long string occurs earlier."""
-    for table in _groups(batches, ["gram"], lambda b: b.num_rows / ROWS_AT_ONCE):
-        gram, far, doc, mark, at = (table[c].to_numpy() for c in ("gram", "far", "doc", "mark", "at"))
-        same = gram[1:] == gram[:-1]
-        often = np.r_[False, same] | np.r_[same, False]
-        gram, far, doc, mark, at = (x[often] for x in (gram, far, doc, mark, at))
-        copied = _later(gram, far, doc, mark, at >> 14) & (far != 0)
-        yield _batch(doc=doc, mark=mark, at=at, gram=gram, copied=copied)
+    """Anchors whose gram occurs again, and whether their long string occurs earlier.
+
+    Rows come sorted by all columns. Only one is kept from batch to batch, however often a
+    gram occurs: the last, as the next one may share its gram.
+    """
+    rows = [np.zeros(0, dtype=np.int64)] * len(ANCHOR)
+    seen, head = False, None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = [np.r_[r, batch[c].to_numpy()] for r, c in zip(rows, ANCHOR)]
+        ready = len(rows[0]) - (batch is not None)
+        if ready < 1:
+            continue
+        gram, far, doc, mark, at = rows
+        again = np.r_[seen, gram[1:] == gram[:-1]]
+        new = np.r_[head is None, ~again[1:] | (far[1:] != far[:-1])]
+        # Where the run of equal long strings began; -1 in an earlier batch, at ``head``.
+        start = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        place = (doc, mark, at >> 14)
+        first = [np.where(start < 0, h, c[start]) for c, h in zip(place, head or (0, 0, 0))]
+        copied = np.logical_or.reduce([c != f for c, f in zip(place, first)]) & (far != 0)
+        often = np.flatnonzero((again | np.r_[again[1:], False])[:ready])
+        yield _batch(doc=doc[often], mark=mark[often], at=at[often], gram=gram[often], copied=copied[often])
+        rows, seen, head = [r[-1:] for r in rows], again[-1], [f[-1] for f in first]
 
 
 def _open_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,21 +221,46 @@ def _sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(doc=doc[owner], mark=mark[owner], first=start, last=start + runs[:, 1] - runs[:, 0] - 1)
 
 
+def _pieces(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The text of open ranges of windows, one row per range."""
+    wanted = ranges.groupBy("doc", "mark").agg(F.collect_set(F.struct("gram", "first", "last")).alias("ranges"))
+    return docs.join(wanted, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).mapInArrow(
+        _cut_pieces, "gram long, doc long, mark long, first long, piece binary")
+
+
+def _repeats_by_digest(pieces: DataFrame) -> DataFrame:
+    """Windows of ``pieces`` that repeat an earlier one, found by their digests.
+
+    The earliest place of each digest is combined before the shuffle, so no task holds all
+    pieces of a group.
+    """
+    start = F.explode(F.sequence(F.lit(0), F.length("piece") - WINDOW)).alias("start")
+    windows = pieces.select("doc", "mark", "first", "piece", start).select(
+        F.struct("doc", "mark", (F.col("first") + F.col("start")).alias("at")).alias("place"),
+        F.unhex(F.md5(F.substring("piece", F.col("start") + 1, F.lit(WINDOW)))).alias("digest"))
+    earliest = windows.groupBy("digest").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")
+                                             ).where("earliest != latest").drop("latest")
+    return windows.join(earliest, "digest").where("place != earliest").select(
+        "place.doc", "place.mark", F.col("place.at").alias("first"), F.col("place.at").alias("last"))
+
+
 def removed_ranges(docs: DataFrame) -> DataFrame:
     """``doc, mark, first, last``: ranges of windows that repeat, for ``doc, mark, text`` rows."""
     found = docs.mapInArrow(_find_anchors, "gram long, far long, doc long, mark long, at long")
-    often = found.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    often = found.repartition("gram").sortWithinPartitions(*ANCHOR).mapInArrow(
         _repeated_anchors, "doc long, mark long, at long, gram long, copied boolean")
     ranges = materialize(often.repartition("doc", "mark").sortWithinPartitions("doc", "mark", "at").mapInArrow(
         _open_ranges, "doc long, mark long, first long, last long, gram long, open boolean"), "window_ranges")
-    shared = ranges.where("open").groupBy("gram").count().where("count > 1").select("gram")
-    wanted = ranges.where("open").join(shared, "gram", "left_semi").groupBy("doc", "mark").agg(
-        F.collect_set(F.struct("gram", "first", "last")).alias("ranges"))
-    pieces = docs.join(wanted, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).mapInArrow(
-        _cut_pieces, "gram long, doc long, mark long, first long, piece binary")
-    sorted_out = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _sort_pieces, "doc long, mark long, first long, last long")
-    return ranges.where("not open").select("doc", "mark", "first", "last").union(sorted_out)
+    still_open = ranges.where("open")
+    sizes = still_open.groupBy("gram").count()
+    shared = sizes.where((F.col("count") > 1) & (F.col("count") <= SORTED_PIECES)).select("gram")
+    sorted_out = _pieces(docs, still_open.join(shared, "gram", "left_semi")).repartition("gram").sortWithinPartitions(
+        "gram").mapInArrow(_sort_pieces, "doc long, mark long, first long, last long")
+    removed = ranges.where("not open").select("doc", "mark", "first", "last").union(sorted_out)
+    frequent = materialize(sizes.where(F.col("count") > SORTED_PIECES).select("gram"), "frequent_anchors")
+    if frequent.isEmpty():
+        return removed
+    return removed.union(_repeats_by_digest(_pieces(docs, still_open.join(frequent, "gram", "left_semi"))))
 
 
 def _without(data: bytes, ranges: list | None) -> tuple[bytes, int]:

@@ -45,9 +45,27 @@ def _texts():
     return texts
 
 
+def test_anchors_repeat_alike_in_batches_of_any_size():
+    pick = np.random.default_rng(3)
+    rows = np.stack([*pick.integers(0, 4, (2, 300)), *pick.integers(0, 9, (2, 300)), pick.integers(0, 5, 300) << 14])
+    rows = rows[:, np.lexsort(rows[::-1])]
+    found = []
+    for size in (1, 7, 300):
+        batches = [substring_dedup._batch(**dict(zip(substring_dedup.ANCHOR, rows[:, i:i + size])))
+                   for i in range(0, 300, size)]
+        found.append([tuple(r.values()) for b in substring_dedup._repeated_anchors(iter(batches)) for r in b.to_pylist()])
+    first = {}
+    for gram, far, *place in rows.T.tolist():
+        first.setdefault((gram, far), place)
+    assert found[0] == [(doc, mark, at, gram, far != 0 and first[gram, far] != [doc, mark, at])
+                        for gram, far, doc, mark, at in rows.T.tolist()]
+    assert found[0] == found[1] == found[2]
+
+
 def test_removed_passages_match_a_plain_search(spark, monkeypatch):
     texts = _texts() + [t for t in TEXTS if t[0] != 11]
-    for rows, size in ((1 << 17, 1 << 21), (20, 3000)):
+    for rows, size, pieces in ((1 << 17, 1 << 21, 1 << 15), (20, 3000, 1 << 15), (20, 3000, 3)):
+        monkeypatch.setattr(substring_dedup, "SORTED_PIECES", pieces)
         monkeypatch.setattr(substring_dedup, "ROWS_AT_ONCE", rows)
         monkeypatch.setattr(substring_dedup, "BYTES_AT_ONCE", size)
         found = substring_dedup.remove_repeats(documents(spark, texts)).collect()
