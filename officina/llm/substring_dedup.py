@@ -12,6 +12,10 @@ earlier, all windows within them repeat. What is left to sort are first occurren
 that someone still needs, short repeats and the ends of long ones. Where one anchor still
 has more pieces than a task should sort, their windows are compared by digest instead.
 
+Anchors that a sample of the documents shows often are dealt to several tasks. Each of
+these settles the copies it sees and leaves the first of them open, so the sample decides
+how the work is spread, never what is found.
+
 Documents are ordered by doc_id, nulls last; a row that repeats a whole other row, doc_id
 included, is the same document. Matches never cross documents.
 """
@@ -38,6 +42,10 @@ ROWS_AT_ONCE = 1 << 17
 BYTES_AT_ONCE = 1 << 21
 # Pieces of text with one anchor that a task sorts; windows of more are compared by digest.
 SORTED_PIECES = 1 << 15
+# An anchor goes to one more task for every SEEN_PER_TASK times that it occurs in about
+# SAMPLED_DOCUMENTS documents.
+SAMPLED_DOCUMENTS = 5_000
+SEEN_PER_TASK = 25
 ANCHOR = ("gram", "far", "doc", "mark", "at")
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -108,6 +116,17 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                      mark=np.repeat(batch["mark"].to_numpy(), count), at=at)
 
 
+def _dealt_anchors(docs: DataFrame) -> DataFrame:
+    """All anchors of ``docs``, and the number of ``tasks`` that share each one's gram."""
+    found = lambda rows: rows.mapInArrow(_find_anchors, "gram long, far long, doc long, mark long, at long")
+    sample = docs.sample(min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count())), seed=0)
+    # The sample bounds the size of this table, so it can be broadcast.
+    often = found(sample).groupBy("gram").agg(
+        F.floor(F.count("*") / SEEN_PER_TASK).alias("more")).where("more > 0")
+    return found(docs).join(F.broadcast(often), "gram", "left").select(
+        *ANCHOR, (F.coalesce("more", F.lit(0)) + 1).alias("tasks"))
+
+
 def _later(*columns: np.ndarray) -> np.ndarray:
     """Which rows are equal to another in all but the last three columns and come after the
     first such row by those three."""
@@ -121,20 +140,22 @@ def _later(*columns: np.ndarray) -> np.ndarray:
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors whose gram occurs again, and whether their long string occurs earlier.
+    """Anchors whose gram occurs again, and whether their long string occurs earlier in this task.
 
     Rows come sorted by all columns. Only one is kept from batch to batch, however often a
-    gram occurs: the last, as the next one may share its gram.
+    gram occurs: the last, as the next one may share its gram. A gram that several tasks
+    share counts as occurring again.
     """
-    rows = [np.zeros(0, dtype=np.int64)] * len(ANCHOR)
+    columns = (*ANCHOR, "tasks")
+    rows = [np.zeros(0, dtype=np.int64)] * len(columns)
     seen, head = False, None
     for batch in chain(batches, [None]):
         if batch is not None:
-            rows = [np.r_[r, batch[c].to_numpy()] for r, c in zip(rows, ANCHOR)]
+            rows = [np.r_[r, batch[c].to_numpy()] for r, c in zip(rows, columns)]
         ready = len(rows[0]) - (batch is not None)
         if ready < 1:
             continue
-        gram, far, doc, mark, at = rows
+        gram, far, doc, mark, at, tasks = rows
         again = np.r_[seen, gram[1:] == gram[:-1]]
         new = np.r_[head is None, ~again[1:] | (far[1:] != far[:-1])]
         # Where the run of equal long strings began; -1 in an earlier batch, at ``head``.
@@ -142,7 +163,7 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         place = (doc, mark, at >> 14)
         first = [np.where(start < 0, h, c[start]) for c, h in zip(place, head or (0, 0, 0))]
         copied = np.logical_or.reduce([c != f for c, f in zip(place, first)]) & (far != 0)
-        often = np.flatnonzero((again | np.r_[again[1:], False])[:ready])
+        often = np.flatnonzero((again | np.r_[again[1:], False] | (tasks > 1))[:ready])
         yield _batch(doc=doc[often], mark=mark[often], at=at[often], gram=gram[often], copied=copied[often])
         rows, seen, head = [r[-1:] for r in rows], again[-1], [f[-1] for f in first]
 
@@ -246,8 +267,8 @@ def _repeats_by_digest(pieces: DataFrame) -> DataFrame:
 
 def removed_ranges(docs: DataFrame) -> DataFrame:
     """``doc, mark, first, last``: ranges of windows that repeat, for ``doc, mark, text`` rows."""
-    found = docs.mapInArrow(_find_anchors, "gram long, far long, doc long, mark long, at long")
-    often = found.repartition("gram").sortWithinPartitions(*ANCHOR).mapInArrow(
+    often = _dealt_anchors(docs).repartition(
+        "gram", F.pmod(F.xxhash64("doc", "at"), "tasks")).sortWithinPartitions(*ANCHOR).mapInArrow(
         _repeated_anchors, "doc long, mark long, at long, gram long, copied boolean")
     ranges = materialize(often.repartition("doc", "mark").sortWithinPartitions("doc", "mark", "at").mapInArrow(
         _open_ranges, "doc long, mark long, first long, last long, gram long, open boolean"), "window_ranges")

@@ -51,7 +51,8 @@ def test_anchors_repeat_alike_in_batches_of_any_size():
     rows = rows[:, np.lexsort(rows[::-1])]
     found = []
     for size in (1, 7, 300):
-        batches = [substring_dedup._batch(**dict(zip(substring_dedup.ANCHOR, rows[:, i:i + size])))
+        batches = [substring_dedup._batch(**dict(zip(substring_dedup.ANCHOR, rows[:, i:i + size])),
+                                          tasks=np.ones(len(rows[0, i:i + size]), dtype=np.int64))
                    for i in range(0, 300, size)]
         found.append([tuple(r.values()) for b in substring_dedup._repeated_anchors(iter(batches)) for r in b.to_pylist()])
     first = {}
@@ -64,8 +65,9 @@ def test_anchors_repeat_alike_in_batches_of_any_size():
 
 def test_removed_passages_match_a_plain_search(spark, monkeypatch):
     texts = _texts() + [t for t in TEXTS if t[0] != 11]
-    for rows, size, pieces in ((1 << 17, 1 << 21, 1 << 15), (20, 3000, 1 << 15), (20, 3000, 3)):
+    for rows, size, pieces, seen in ((1 << 17, 1 << 21, 1 << 15, 25), (20, 3000, 1 << 15, 1000), (20, 3000, 3, 2)):
         monkeypatch.setattr(substring_dedup, "SORTED_PIECES", pieces)
+        monkeypatch.setattr(substring_dedup, "SEEN_PER_TASK", seen)
         monkeypatch.setattr(substring_dedup, "ROWS_AT_ONCE", rows)
         monkeypatch.setattr(substring_dedup, "BYTES_AT_ONCE", size)
         found = substring_dedup.remove_repeats(documents(spark, texts)).collect()
