@@ -40,6 +40,7 @@ LONG = 256
 # Rows, and bytes of text, that a task works on at a time; groups are never cut.
 ROWS_AT_ONCE = 1 << 17
 BYTES_AT_ONCE = 1 << 21
+TEXTS_AT_ONCE = 256
 # Pieces of text with one anchor that a task sorts; windows of more are compared by digest.
 SORTED_PIECES = 1 << 15
 # An anchor goes to one more task for every SEEN_PER_TASK times that it occurs in about
@@ -104,8 +105,15 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str], size) -> Iterato
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most TEXTS_AT_ONCE."""
     for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
+def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _few_texts(batches):
         found = [anchors(t.as_py() or b"") for t in batch["text"]]
         count = [len(f[0]) for f in found]
         place, first, last, gram, far = (np.concatenate([*x, np.zeros(0, dtype=np.int64)]).astype(np.int64)
@@ -199,7 +207,7 @@ def _open_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_texts(batches):
         rows = [(r["gram"], doc, mark, r["first"], text[r["first"]:r["last"] + WINDOW])
                 for doc, mark, text, ranges in zip(*(batch[c].to_pylist() for c in ("doc", "mark", "text", "ranges")))
                 for r in ranges]
@@ -305,7 +313,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             texts = batch["text"].to_pylist()
             left = [_without(t, r) for t, r in zip(texts, batch["ranges"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
