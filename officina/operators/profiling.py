@@ -31,26 +31,34 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, diagonal included.
 
-    Each pair uses the rows where both values are present. Every sale row emits
-    one row per unordered pair, and a single aggregate keyed by the pair computes
-    ``regr_sxy``, ``regr_sxx`` and ``regr_syy``: they skip rows with a null in
-    either argument and are numerically stable. A zero variance or fewer than two
-    rows gives null instead of an error. The matrix is symmetric.
+    Each pair uses the rows where both values are present: the ``regr_*`` aggregates
+    skip rows with a null in either argument and are numerically stable. A zero
+    variance or fewer than two rows gives null instead of an error. The matrix is
+    symmetric.
+
+    One aggregate for all pairs is too large for generated code, and a row per pair is
+    many rows. So a row is repeated once per distance between two columns in the list,
+    counted around its end, and each copy serves the pairs at that distance.
     """
-    cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 F.col(a).cast("double").alias("vx"), F.col(b).cast("double").alias("vy"))
-        for a, b in pairs])).alias("_p")).select("_p.*")
-    stats = long.groupBy("x", "y").agg(
-        F.regr_sxy("vy", "vx").alias("sxy"), F.regr_sxx("vy", "vx").alias("sxx"),
-        F.regr_syy("vy", "vx").alias("syy"), F.regr_count("vy", "vx").alias("n"))
+    cols, k = list(columns), len(columns)
+    value = [F.col(c).cast("double") for c in cols]
+    copies = F.array(*[F.struct(F.lit(apart).alias("apart"),
+                                *[value[i].alias(f"x{i}") for i in range(k)],
+                                *[value[(i + apart) % k].alias(f"y{i}") for i in range(k)])
+                       for apart in range(k // 2 + 1)])
+    stats = {"sxy": F.regr_sxy, "sxx": F.regr_sxx, "syy": F.regr_syy, "n": F.regr_count}
+    sums = df.select(F.inline(copies)).groupBy("apart").agg(*[
+        F.struct(F.lit(i).alias("i"), *[f(f"y{i}", f"x{i}").alias(name) for name, f in stats.items()])
+        .alias(f"pair{i}") for i in range(k)])
+    pairs = sums.select("apart", F.inline(F.array(*[f"pair{i}" for i in range(k)])))
+    # Half way around, the second half of the list meets the first again.
+    pairs = pairs.where((2 * F.col("apart") < k) | (2 * F.col("i") < k))
+    names = F.array(*map(F.lit, cols))
+    pairs = pairs.withColumns({"x": names[F.col("i")], "y": names[(F.col("i") + F.col("apart")) % k]})
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = (F.when(defined & (F.col("x") == F.col("y")), F.lit(1.0))
+    r = (F.when(defined & (F.col("apart") == 0), F.lit(1.0))
          .when(defined, F.least(F.lit(1.0), F.greatest(
              F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
-    both = F.array(F.struct(F.col("x").alias("x"), F.col("y").alias("y")),
-                   F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
-    out = stats.select(F.explode(F.array_distinct(both)).alias("_xy"), r.alias("r"))
+    both = F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
+    out = pairs.select(F.explode(F.array_distinct(both)).alias("_xy"), r.alias("r"))
     return out.select("_xy.x", "_xy.y", "r")

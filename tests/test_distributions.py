@@ -7,6 +7,7 @@ values with several range slices, so the cross-slice offsets are exercised.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,19 @@ def test_correlation_matches_numpy(spark):
     assert got[("b", "a")] == got[("a", "b")]
 
 
+@pytest.mark.parametrize("width", [1, 2, 5, 6])
+def test_correlation_of_several_columns_with_nulls(spark, width):
+    rng = np.random.default_rng(width)
+    values = pd.DataFrame(rng.normal(size=(40, width)), columns=[f"c{i}" for i in range(width)])
+    values = values.mask(rng.random(values.shape) < 0.2)
+    rows = [[None if np.isnan(v) else v for v in row] for row in values.to_numpy().tolist()]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in values))
+    got = [tuple(r) for r in profiling.correlation_matrix(df, list(values)).collect()]
+    expected = values.corr()
+    assert sorted((x, y) for x, y, _ in got) == sorted((x, y) for x in values for y in values)
+    assert [r for *_, r in got] == pytest.approx([expected.loc[x, y] for x, y, _ in got])
+
+
 @pytest.mark.parametrize("slices", [1, 3])
 def test_pareto_case_and_ties(spark, slices):
     totals = spark.createDataFrame([("a", 50.0), ("b", 30.0), ("c", 20.0), ("d", 20.0)],
