@@ -37,9 +37,10 @@ from officina.session import materialize
 WINDOW = 100
 GRAM = 40
 LONG = 256
-# Rows, and bytes of text, that a task works on at a time; groups are never cut.
+# Rows, and bytes of text, that a task works on at a time; groups are never cut. Texts that
+# fit into a processor's cache are sorted faster.
 ROWS_AT_ONCE = 1 << 17
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 18
 TEXTS_AT_ONCE = 256
 # Pieces of text with one anchor that a task sorts; windows of more are compared by digest.
 SORTED_PIECES = 1 << 15
@@ -237,7 +238,7 @@ def repeated_windows(pieces: list[bytes], gram, doc, mark, first) -> np.ndarray:
 
 
 def _sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _groups(batches, ["gram"], lambda b: b.nbytes / BYTES_AT_ONCE):
+    for table in _groups(_few_texts(batches), ["gram"], lambda b: b.nbytes / BYTES_AT_ONCE):
         pieces = table["piece"].to_pylist()
         gram, doc, mark, first = (table[c].to_numpy() for c in ("gram", "doc", "mark", "first"))
         repeats = repeated_windows(pieces, gram, doc, mark, first)
