@@ -13,6 +13,8 @@ import numpy as np
 LINKS = 16
 THINNING = 16
 BEAM = 32
+# A search with a wider beam takes longer than a comparison with every node.
+WIDEST_BEAM = 128
 OPENED_AT_ONCE = 4
 # Queries that move together, and nodes that join the graph together.
 BATCH = 1024
@@ -130,16 +132,18 @@ class SmallWorld:
         """Pairs (query, node) with a similarity of about ``least`` or more.
 
         A query whose beam holds nothing else may have more of them than the beam is wide;
-        it is compared with every node.
+        it is compared with every node, as are all queries if the beam has room for every node.
         """
         least -= 1e-5
         pairs = []
         for first in range(0, len(queries), BATCH):
             own = np.asarray(queries[first:first + BATCH], dtype=np.float32)
-            ids, near = _nearest(self.vectors, self.levels[0], own, self._entries(own), beam)
-            full = (near >= least).all(axis=1)
-            row, column = np.nonzero((near >= least) & ~full[:, None])
-            pairs.append((row + first, ids[row, column]))
+            full = np.ones(len(own), dtype=bool)
+            if beam < len(self.vectors):
+                ids, near = _nearest(self.vectors, self.levels[0], own, self._entries(own), beam)
+                full = (near >= least).all(axis=1)
+                row, column = np.nonzero((near >= least) & ~full[:, None])
+                pairs.append((row + first, ids[row, column]))
             many = np.flatnonzero(full)
             for part in range(0, len(many), BATCH // 4):
                 rows = many[part:part + BATCH // 4]
@@ -148,18 +152,43 @@ class SmallWorld:
         return tuple(np.concatenate(x).astype(np.int64) for x in zip(*pairs)) if pairs else \
             (np.zeros(0, dtype=np.int64),) * 2
 
-    def audited_beam(self, least: float, recall: float, probes: int = 512) -> int:
-        """The first beam, doubling from BEAM, that finds at least ``recall`` of the links that a
-        full comparison finds for probes. A probe lies just within reach of a random node."""
+    def _probes(self, least: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors that lie just within reach of random nodes, and how many links each has.
+
+        Large groups fill their beams and are compared in full, so more probes follow until
+        ``wanted`` of them have fewer links than that, or every node has had its probe.
+        """
         pick = np.random.default_rng(len(self.vectors))
-        near = self.vectors[pick.integers(0, len(self.vectors), probes)]
-        aside = pick.standard_normal(near.shape).astype(np.float32)
-        aside -= np.einsum("qd,qd->q", aside, near)[:, None] * near
-        aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-9)[:, None]
-        close = min(1.0, least + 0.01)
-        queries = close * near + np.sqrt(1 - close * close) * aside
-        truth = int((queries @ self.vectors.T >= least - 1e-5).sum())
+        order, close = pick.permutation(len(self.vectors)), min(1.0, least + 0.01)
+        probes, links, few = [], [], 0
+        for first in range(0, len(order), wanted):
+            near = self.vectors[order[first:first + wanted]]
+            aside = pick.standard_normal(near.shape).astype(np.float32)
+            aside -= np.einsum("qd,qd->q", aside, near)[:, None] * near
+            aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-9)[:, None]
+            made = close * near + np.sqrt(1 - close * close) * aside
+            count = (made @ self.vectors.T >= least - 1e-5).sum(axis=1)
+            kept = (count < BEAM) | (first == 0)
+            probes.append(made[kept])
+            links.append(count[kept])
+            few += int((count < BEAM).sum())
+            if few >= wanted:
+                break
+        return np.concatenate(probes), np.concatenate(links)
+
+    def audited_beam(self, least: float, recall: float, probes: int = 512) -> int:
+        """The first beam, doubling from BEAM, that finds on average at least ``recall`` of the
+        links of a probe; room for every node if that takes more than WIDEST_BEAM.
+
+        Each probe counts the same, however many links it has, and those that were compared
+        with every node do not count, so a large group cannot hide what small ones lose.
+        """
+        queries, links = self._probes(least, probes)
         beam = BEAM
-        while beam < len(self.vectors) and len(self.linked(queries, least, beam)[0]) < recall * truth:
+        while beam <= WIDEST_BEAM and beam < len(self.vectors):
+            found = np.bincount(self.linked(queries, least, beam)[0], minlength=len(queries))
+            searched = (links > 0) & ((links < beam) | (found < links))
+            if not searched.any() or (found[searched] / links[searched]).mean() >= recall:
+                return beam
             beam *= 2
-        return beam
+        return len(self.vectors)

@@ -1,6 +1,7 @@
 """Near-duplicate vectors against a full comparison."""
 
 import numpy as np
+import pytest
 
 from officina.llm import embedding_dedup
 from officina.llm.small_world import SmallWorld
@@ -50,4 +51,27 @@ def test_recall_of_a_graph_with_a_dense_group():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     graph = SmallWorld(vectors[:2500])
     left, _ = graph.linked(vectors, 0.9, graph.audited_beam(0.9, 0.98))
-    assert len(left) >= 0.98 * (vectors @ vectors[:2500].T >= 0.9).sum()
+    links = (vectors @ vectors[:2500].T >= 0.9).sum(axis=1)
+    recall = np.bincount(left, minlength=len(vectors))[links > 0] / links[links > 0]
+    assert recall.mean() >= 0.98 and recall[links[links > 0] < 32].mean() >= 0.98
+
+
+class _MissesSmallGroups(SmallWorld):
+    """A search made up for the test: a narrow beam finds the links of large groups only."""
+
+    def linked(self, queries, least, beam):
+        left, right = np.nonzero(queries @ self.vectors.T >= least - 1e-5)
+        found = (np.bincount(left, minlength=len(queries)) >= 32)[left] | (beam >= self.enough)
+        return left[found], right[found]
+
+
+@pytest.mark.parametrize("part", [0.3, 0.998])
+@pytest.mark.parametrize("enough, beam", [(64, 64), (1000, 2000)])
+def test_a_large_group_does_not_hide_what_small_ones_lose(part, enough, beam):
+    pick = np.random.default_rng(2)
+    vectors = pick.standard_normal((2000, 32))
+    vectors[:int(part * 2000)] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = _MissesSmallGroups(pick.permutation(vectors))
+    graph.enough = enough
+    assert graph.audited_beam(0.9, 0.98) == beam
