@@ -151,9 +151,13 @@ def held_out(doc_id) -> F.Column:
 def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
     """``docs`` whose language is recognised with a score of at least ``min_score``.
 
-    Texts that are null or have no letter go. Columns, ``lang`` included, stay as they are.
+    Texts that are null or have no letter go. If no document has a label, there is nothing
+    to score the others by and they all stay. Columns, ``lang`` included, stay as they are.
     """
     profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    if not profiles.languages:
+        # An empty profile fits every text with a letter, with a score of 0.
+        profiles, min_score = Profiles({"any": []}), 0.0
     docs = numbered(docs)
     found = predict_languages(docs.select("row_id", "doc.doc_id", "doc.text"), profiles)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))

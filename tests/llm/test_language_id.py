@@ -40,5 +40,9 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert kept.count() == docs.where("text rlike '\\\\p{L}'").count()
     assert language_id.keep_identified(docs.limit(0)).count() == 0
+    without = docs.withColumn("lang", F.lit(None).cast("string"))
+    for least in (0.0, 0.5):
+        assert sorted(language_id.keep_identified(without, least).select("n_chars").collect()) == \
+            sorted(docs.where("text rlike '\\\\p{L}'").select("n_chars").collect())
     unlabelled = language_id.learn_profiles(docs.where("lang is null"))
     assert unlabelled.predict("text") == (language_id.UNKNOWN, 0.0)
