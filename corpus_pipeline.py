@@ -61,9 +61,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, beside a digest of the bytes that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
-    return byte_bpe.encode_documents(docs, byte_bpe.ByteBpe.from_file(path))
+    return byte_bpe.encode_documents(docs, byte_bpe.ByteBpe.from_file(path), decoded=True)
 
 
 STAGES = [

@@ -131,19 +131,33 @@ def _shared(model: str, pattern: str) -> ByteBpe:
     return ByteBpe(model, pattern)
 
 
-def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """``doc_id, ids`` for documents with ``doc_id, text``, one row per document."""
+def encode_documents(docs: DataFrame, bpe: ByteBpe, offsets: bool = False,
+                     decoded: bool = False) -> DataFrame:
+    """``doc_id, ids`` for documents with ``doc_id, text``, one row per document.
+
+    With ``offsets`` also the first and last (exclusive) character of each token, with
+    ``decoded`` the SHA-256 digest of the bytes that the ids decode to.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(bpe.encode_batch(t.as_py() for t in batch["text"]))
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([*found, np.zeros(0, dtype=np.uint32)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                names=["doc_id", "ids"])
+            ends = pa.array(ends, pa.int32())
+            columns = {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends, values)}
+            if offsets:
+                spans = chain.from_iterable(bpe.offsets(ids.tolist()) for ids in found)
+                spans = np.fromiter(chain.from_iterable(spans), dtype=np.int32).reshape(-1, 2)
+                columns["offsets"] = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+                    [pa.array(spans[:, 0]), pa.array(spans[:, 1])], names=["start", "end"]))
+            if decoded:
+                columns["decoded_sha256"] = pa.array(
+                    [hashlib.sha256(bpe.decode(ids.tolist())).hexdigest() for ids in found], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, ids array<int>")
+        encode, "doc_id long, ids array<int>" + ", offsets array<struct<start: int, end: int>>" * offsets
+        + ", decoded_sha256 string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:

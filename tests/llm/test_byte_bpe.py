@@ -56,3 +56,5 @@ def test_documents_round_trip(spark, vocabulary, monkeypatch):
                          digest((text or "").encode())))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     assert byte_bpe.encode_documents(documents(spark).limit(0), bpe).count() == 0
+    for row in byte_bpe.encode_documents(documents(spark), bpe, offsets=True).collect():
+        assert [tuple(o) for o in row.offsets] == bpe.offsets(row.ids)
