@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +37,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 def documents_of(rows: DataFrame) -> DataFrame:
     """The original columns of :func:`numbered` rows."""
     return rows.select("doc.*")
+
+
+def row_groups(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges that cover all rows, of about ``most`` in size unless one row has more."""
+    if len(sizes):
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+        yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])
