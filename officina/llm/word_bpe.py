@@ -20,7 +20,9 @@ from officina.llm.byte_bpe import byte_characters
 
 VOCABULARY = "word_bpe_49k.json"
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
+# Pieces that the library encodes at once; what it returns for each takes far more memory than the ids.
+BATCH_PIECES = 10_000
 # Words of these characters only are lower-cased and cut here. Others, whose composition or
 # case depends on Unicode tables, are left whole to the library.
 PLAIN_WORD = "^[\x00-\x7FÀ-ÿ]*$"
@@ -34,6 +36,12 @@ def _lists(rows: list[list[int]]) -> pa.ListArray:
         np.fromiter((i for row in rows for i in row), dtype=np.int32, count=ends[-1])))
 
 
+def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    parts = [_lists([e.ids for e in tokenizer.encode_batch_fast(texts[n:n + BATCH_PIECES], add_special_tokens=False)])
+             for n in range(0, len(texts), BATCH_PIECES)]
+    return pa.concat_arrays([_lists([]), *parts])
+
+
 def _gather(rows: pa.ListArray, picked: pa.ListArray) -> pa.ListArray:
     """Per list of row numbers, those rows joined."""
     found = rows.take(picked.values)
@@ -90,8 +98,7 @@ class WordBpe:
             spelled = [p if p.isascii() and p.isprintable() else
                        p.encode().decode("latin-1").translate(spelling) for p in new]
             self._known.update(zip(new, range(len(self._ids), len(self._ids) + len(new))))
-            found = self._bare.encode_batch_fast(spelled, add_special_tokens=False)
-            self._ids = pa.concat_arrays([self._ids, _lists([e.ids for e in found])])
+            self._ids = pa.concat_arrays([self._ids, _encode_all(self._bare, spelled)])
         return self._ids.take(pa.array(map(self._known.__getitem__, names), pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -100,13 +107,12 @@ class WordBpe:
         plain = pc.match_substring_regex(words, PLAIN_WORD)
         cut = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), PIECE, r"\0 ")
         pieces, in_word = _numbered(pc.ascii_split_whitespace(cut))
-        others = words.filter(pc.invert(plain)).to_pylist()
-        others = self._whole.encode_batch_fast(others, add_special_tokens=False) if others else []
+        others = _encode_all(self._whole, words.filter(pc.invert(plain)).to_pylist())
         # Plain words first, then the others: where each word went.
         order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
         where = np.empty(len(order), dtype=np.int32)
         where[order] = np.arange(len(order), dtype=np.int32)
-        ids = pa.concat_arrays([_gather(self._encode_pieces(pieces), in_word), _lists([e.ids for e in others])])
+        ids = pa.concat_arrays([_gather(self._encode_pieces(pieces), in_word), others])
         return _gather(ids.take(pa.array(where)), places)
 
 
