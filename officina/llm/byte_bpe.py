@@ -14,7 +14,7 @@ import base64
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
@@ -78,18 +78,22 @@ class ByteBpe:
     def __init__(self, model: str, pattern: str = SPLIT_PATTERN):
         self._source = model, pattern
         self._split = regex.compile(pattern)
-        self._ids: dict[str, tuple[int, ...]] = {}
+        self._ids: dict[str, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._source[0])
 
     @cached_property
-    def _bytes(self) -> dict[int, bytes]:
-        """The bytes of each token, from its spelling."""
+    def _bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all tokens in a row, and where each token's start and how many they are."""
         as_byte = {char: byte for byte, char in enumerate(byte_characters())}
-        return {number: bytes(map(as_byte.__getitem__, spelled))
-                for spelled, number in json.loads(self._source[0])["model"]["vocab"].items()}
+        vocabulary = json.loads(self._source[0])["model"]["vocab"]
+        tokens = [b""] * (max(vocabulary.values()) + 1)
+        for spelled, number in vocabulary.items():
+            tokens[number] = bytes(map(as_byte.__getitem__, spelled))
+        lengths = np.array([*map(len, tokens)], dtype=np.int64)
+        return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
     def __reduce__(self):
         return _shared, self._source
@@ -108,21 +112,24 @@ class ByteBpe:
                     known.clear()
                     new = list(set(pieces))
                 found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                known.update((piece, tuple(e.ids)) for piece, e in zip(new, found))
-            yield np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.uint32)
+                known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(new, found))
+            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
         """The bytes that the ids stand for, whole characters or not."""
-        return b"".join(map(self._bytes.__getitem__, ids))
+        table, starts, lengths = self._bytes
+        ids = np.asarray(ids, dtype=np.int64)
+        sizes = lengths[ids]
+        ends = np.cumsum(sizes)
+        return table[np.repeat(starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
-    def offsets(self, ids: Iterable[int]) -> list[tuple[int, int]]:
+    def offsets(self, ids: Sequence[int] | np.ndarray) -> list[tuple[int, int]]:
         """First and last (exclusive) character that each token has bytes of."""
-        tokens = [self._bytes[i] for i in ids]
-        starts = (np.frombuffer(b"".join(tokens), dtype=np.uint8) & 0xC0) != 0x80
+        starts = (np.frombuffer(self.decode(ids), dtype=np.uint8) & 0xC0) != 0x80
         character = np.cumsum(starts)
-        ends = np.cumsum([len(t) for t in tokens], dtype=np.int64)
-        return [(int(character[end - len(token)]) - 1, int(character[end - 1]))
-                for token, end in zip(tokens, ends)]
+        sizes = self._bytes[2][np.asarray(ids, dtype=np.int64)]
+        ends = np.cumsum(sizes)
+        return [*zip((character[ends - sizes] - 1).tolist(), character[ends - 1].tolist())] if len(sizes) else []
 
 
 @cache
@@ -146,13 +153,13 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, offsets: bool = False,
             ends = pa.array(ends, pa.int32())
             columns = {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends, values)}
             if offsets:
-                spans = chain.from_iterable(bpe.offsets(ids.tolist()) for ids in found)
+                spans = chain.from_iterable(bpe.offsets(ids) for ids in found)
                 spans = np.fromiter(chain.from_iterable(spans), dtype=np.int32).reshape(-1, 2)
                 columns["offsets"] = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
                     [pa.array(spans[:, 0]), pa.array(spans[:, 1])], names=["start", "end"]))
             if decoded:
                 columns["decoded_sha256"] = pa.array(
-                    [hashlib.sha256(bpe.decode(ids.tolist())).hexdigest() for ids in found], pa.string())
+                    [hashlib.sha256(bpe.decode(ids)).hexdigest() for ids in found], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -160,24 +167,34 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, offsets: bool = False,
         + ", decoded_sha256 string" * decoded)
 
 
+DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def _digests(doc_ids: pa.Array, found: list[np.ndarray], bpe: ByteBpe) -> pa.RecordBatch:
+    digest = lambda parts: pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, pa.array([*map(len, found)], pa.int64()), digest(ids.astype("<u4").tobytes() for ids in found),
+         digest(map(bpe.decode, found))], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     """``doc_id, n_tokens`` and SHA-256 digests of the ids, as little-endian unsigned 32-bit
     numbers, and of the decoded bytes, for rows of :func:`encode_documents`."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for ids in batch["ids"]:
-                ids = ids.values.to_numpy().astype("<u4")
-                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
-                             hashlib.sha256(bpe.decode(ids.tolist())).hexdigest()))
-            n, ids_digest, text_digest = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids_digest, pa.string()),
-                 pa.array(text_digest, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield _digests(batch["doc_id"], [ids.values.to_numpy() for ids in batch["ids"]], bpe)
+
+    return encoded.mapInArrow(decode, DIGESTS)
+
+
+def check_round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """The rows of :func:`decode_documents` for texts that are encoded and decoded in one go, so
+    that no ids leave the task."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _digests(batch["doc_id"], list(bpe.encode_batch(t.as_py() for t in batch["text"])), bpe)
 
-    return encoded.mapInArrow(
-        decode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(check, DIGESTS)
 
 
 def byte_bpe_job(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
@@ -188,4 +205,4 @@ def byte_bpe_job(spark: SparkSession, location: str, tokenizers: str | None = No
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     bpe = ByteBpe.from_file(os.path.join(folder, VOCABULARY))
-    return decode_documents(encode_documents(read_table(spark, location, "documents"), bpe), bpe)
+    return check_round_trip(read_table(spark, location, "documents"), bpe)

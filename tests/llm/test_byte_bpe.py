@@ -55,6 +55,8 @@ def test_documents_round_trip(spark, vocabulary, monkeypatch):
         expected.append((i, len(ids), digest(b"".join(n.to_bytes(4, "little") for n in ids)),
                          digest((text or "").encode())))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    direct = byte_bpe.check_round_trip(documents(spark), bpe)
+    assert sorted(map(tuple, direct.collect()), key=str) == sorted(expected, key=str)
     assert byte_bpe.encode_documents(documents(spark).limit(0), bpe).count() == 0
     for row in byte_bpe.encode_documents(documents(spark), bpe, offsets=True).collect():
         assert [tuple(o) for o in row.offsets] == bpe.offsets(row.ids)
