@@ -1,4 +1,4 @@
-"""Seeded synthetic sales and deliveries for a given network, generated on the executors.
+"""Seeded synthetic catalogues, sales and deliveries for a given network, generated on the executors.
 
 Every random draw is a uniform number in (0, 1) computed from a hash of the
 seed, the purpose of the draw and the row's key, so the same seed gives the same
@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import season3
-from ..functions.pricing import sale_price
+from ..functions.pricing import TIER_PRICE_RANGES, sale_price
 from .ranking import running_totals
 
 YEAR = 2024
 
+# Letters of invented names: 16 and 4 of them, so that a syllable has 6 bits.
+CONSONANTS, VOWELS = "bcdfgklmnprstvxz", "aeio"
+
 _TWO_53 = float(1 << 53)
 
 
@@ -31,6 +34,51 @@ def uniform_int(seed: int, purpose: str, lo: int, hi: int, *keys: Column) -> Col
     return (F.lit(lo) + F.floor(uniform(seed, purpose, *keys) * F.lit(hi - lo + 1))).cast("long")
 
 
+def permuted(number: Column, bits: int, seed: int, purpose: str) -> Column:
+    """A different number below ``2**bits`` for each one, in an order that the seed decides.
+
+    A Feistel network: each round mixes a hash of one half into the other, which can be
+    undone, so no two numbers meet. ``bits`` is even.
+    """
+    half = bits // 2
+    left, right = F.shiftright(number, half), number.bitwiseAND(F.lit((1 << half) - 1))
+    for turn in range(4):
+        mixed = F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.lit(turn), right), F.lit(1 << half))
+        left, right = right, left.bitwiseXOR(mixed)
+    return F.shiftleft(left, half).bitwiseOR(right)
+
+
+def invented_name(number: Column, syllables: int) -> Column:
+    """A name of as many syllables, different for each number below ``64**syllables``."""
+    letter = lambda letters, place: F.substr(F.lit(letters), (place + 1).cast("int"), F.lit(1))
+    parts = []
+    for n in range(syllables):
+        digit = F.shiftright(number, 6 * n).bitwiseAND(F.lit(63))
+        parts += [letter(CONSONANTS, F.shiftright(digit, 2)), letter(VOWELS, digit.bitwiseAND(F.lit(3)))]
+    return F.initcap(F.concat(*parts))
+
+
+def generate_catalog(medicaments: DataFrame, seed: int = 42) -> DataFrame:
+    """An invented product for each given one with a known tier, under its id and tier.
+
+    Products are numbered by id, and a permutation of the numbers spells their names: no two
+    share one, and neighbours do not look alike. Prices are drawn evenly, to the cent, from
+    the tier's range. Names and prices of the given products are not read.
+    """
+    products = medicaments.select("id_medicament", "categorie").where(F.col("categorie").isin(*TIER_PRICE_RANGES))
+    numbered = running_totals(products, ["id_medicament"], position_col="_n")
+    # Whole syllables have 6 bits; three of them name a quarter of a million products.
+    syllables = max(3, -(-products.count().bit_length() // 6))
+    bits = 6 * syllables
+    price = F.coalesce(*[
+        F.when(F.col("categorie") == tier,
+               uniform_int(seed, "catalogue price", 100 * low, 100 * high, F.col("id_medicament")))
+        for tier, (low, high) in TIER_PRICE_RANGES.items()])
+    name = invented_name(permuted(F.col("_n") - 1, bits, seed, "catalogue name"), syllables)
+    return numbered.select("id_medicament", name.alias("nom"), "categorie",
+                           (price.cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("pfht"))
+
+
 def _indexed_products(medicaments: DataFrame) -> tuple[DataFrame, Column]:
     """Products numbered 0..n-1 by id, and n as a scalar."""
     products = medicaments.select("id_medicament", "categorie", "pfht")

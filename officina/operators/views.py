@@ -3,9 +3,7 @@
 All joins are inner equi-joins on foreign keys, so a fact row with a null or
 dangling key drops out and repeated fact rows stay. Dimensions are joined to
 each other first (a pharmacy with its city and region), which keeps the fact
-side to one join per dimension. Cities and regions are fixed, tiny tables and
-are always broadcast; the other dimensions grow with the network and are
-broadcast only after a size check.
+side to one join per dimension. Spark broadcasts those below its size threshold.
 """
 
 from __future__ import annotations
@@ -75,6 +73,12 @@ def sales_with_economics(t: Tables) -> DataFrame:
     return line_economics(analysis_sales(t), ratios=False)
 
 
+def patient_sales(t: Tables) -> DataFrame:
+    """Sales with a known patient, product and pharmacy, by patient id, with the pharmacy's stock."""
+    return _sales_core(t, with_patient=True, sale_tier=True).select(
+        "id_vente", "date_vente", "id_patient", "prix_vente", "stock")
+
+
 def training_sales(t: Tables) -> DataFrame:
     """Five-table view without patients, so sales with no patient survive.
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import demand, evaluation, features, quantiles
 from ..session import fresh_dir, materialize
-from .common import TRAINING_CTE, training
+from ..streaming import demand_stream
+from ..streaming.batches import table_stream
+from .common import TRAINING_CTE, tables, training
 
 _SEASON4_SQL = """CASE WHEN month(date_vente) IN (12, 1, 2) THEN 'hiver'
             WHEN month(date_vente) IN (3, 4, 5) THEN 'printemps'
@@ -82,6 +84,19 @@ GROUP BY pharmacie, categorie, ville, region, year(date_vente), month(date_vente
 """
 
 
+def live_demand(spark: SparkSession, location: str) -> DataFrame:
+    """Tier demand by year, kept up to date by a stream over the sales table.
+
+    The table and the stream's progress live in a new folder under the checkpoint folder;
+    :func:`~officina.streaming.demand_stream.update_demand` keeps a lasting one.
+    """
+    run, t = fresh_dir(spark, "live_demand"), tables(spark, location)
+    return demand_stream.update_demand(t, table_stream(spark, location, "ventes"), f"{run}/demand", f"{run}/checkpoint")
+
+
+LIVE_DEMAND_SQL = CATEGORY_DEMAND_BY_YEAR_SQL.replace("sum(quantite)", "coalesce(sum(quantite), 0)")
+
+
 def demand_split(spark: SparkSession, location: str) -> DataFrame:
     """Tier demand of at least five boxes, split into training and test months."""
     return _split(spark, location).select("pharmacie", "categorie", "ville", "region", "mois",

@@ -1,4 +1,4 @@
-"""Synthetic sales and deliveries generated from the network tables of a location.
+"""Synthetic catalogues, sales and deliveries generated from the network tables of a location.
 
 They let a team exercise the analyses at any size on realistic, seeded data
 built around their own catalogue, pharmacies and patients.
@@ -12,6 +12,11 @@ from ..operators import generation
 from .common import tables
 
 
+def generate_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Invented products in place of the catalogue under ``location``, so that it can be shared."""
+    return generation.generate_catalog(tables(spark, location).medicaments)
+
+
 def generate_sales(spark: SparkSession, location: str) -> DataFrame:
     """Seeded sale lines for the patients and catalogue under ``location``."""
     t = tables(spark, location)

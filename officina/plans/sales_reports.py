@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import kpis, views
+from ..operators import kpis, period_summaries, views
+from ..session import fresh_dir
 from .common import SALES_CTE, sales, tables
 
 
@@ -363,3 +364,16 @@ MOST_SOLD_PRODUCT_SQL = SALES_CTE + """
 SELECT medicament, count(*) AS nb_lignes FROM sales WHERE medicament IS NOT NULL
 GROUP BY medicament ORDER BY nb_lignes DESC, medicament LIMIT 1
 """
+
+
+# --- any run of months -----------------------------------------------------------
+
+def sales_period_summaries(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, patients and quartiles of every run of months, from monthly summaries alone.
+
+    The summaries are written to a new folder under the checkpoint folder;
+    :func:`~officina.operators.period_summaries.add_sales` adds later sales to a lasting one.
+    """
+    folder = fresh_dir(spark, "sales_summaries")
+    period_summaries.add_sales(views.patient_sales(tables(spark, location)), folder)
+    return period_summaries.sales_of_periods(spark.read.parquet(folder))

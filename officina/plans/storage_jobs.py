@@ -17,6 +17,20 @@ from ..sources.schemas import SCHEMAS
 from .common import sales, tables
 
 
+# The indicator table that is written last.
+LAST_INDICATOR = "ruptures_stock"
+
+
+def _home(spark: SparkSession, purpose: str, location: str) -> str:
+    """Where the versions of what a job makes from ``location`` are kept."""
+    return f"{work_dir(spark)}/{purpose}/{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+
+
+def latest_indicators(spark: SparkSession, location: str) -> str:
+    """The folder with the newest indicator files made from ``location``, one folder per table."""
+    return store.latest_version(spark, _home(spark, "indicators", location), LAST_INDICATOR)
+
+
 def store_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the nine tables with their declared types and write them as typed tables.
 
@@ -26,7 +40,7 @@ def store_tables(spark: SparkSession, location: str) -> DataFrame:
     rows written.
     """
     t = tables(spark, location)
-    home = f"{work_dir(spark)}/stored_tables/{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    home = _home(spark, "stored_tables", location)
     store.write_tables(t, store.next_version(spark, home))
     target = store.latest_version(spark, home)
     counts = []
@@ -52,8 +66,9 @@ def export_enriched_sales(spark: SparkSession, location: str) -> DataFrame:
 def export_indicators(spark: SparkSession, location: str) -> DataFrame:
     """Write the pharmacy, city, wholesaler and stock-out indicators as CSV folders.
 
-    The joined sales are written once and all tables but the wholesalers' are worked out
-    from them. Returns, from the files read back, each table's rows and its total revenue,
+    A run's files replace those of earlier runs for readers, who find the newest ones with
+    :func:`latest_indicators`. The joined sales are written once and all tables but the
+    wholesalers' are worked out from them. Returns, from the files read back, each table's rows and its total revenue,
     for the wholesalers the boxes delivered.
     """
     lines = materialize(sales(spark, location), "indicator_sales")
@@ -62,11 +77,13 @@ def export_indicators(spark: SparkSession, location: str) -> DataFrame:
         "kpi_pharmacies": kpis.pharmacy_margin(lines),
         "kpi_villes": kpis.profitability_by(lines, "ville"),
         "grossistes": kpis.wholesaler_utilization(wholesaler_deliveries(tables(spark, location))),
-        "ruptures_stock": inventory.low_stock_sales(lines).withColumnRenamed("prix_vente", "ca"),
+        LAST_INDICATOR: inventory.low_stock_sales(lines).withColumnRenamed("prix_vente", "ca"),
     }
-    folder, found = fresh_dir(spark, "indicators"), []
+    target, found = store.next_version(spark, _home(spark, "indicators", location)), []
+    for name, table in indicators.items():
+        store.export_table(table, f"{target}/{name}", "csv")
+    folder = latest_indicators(spark, location)
     for name, table in indicators.items():
-        store.export_table(table, f"{folder}/{name}", "csv")
         total = F.sum("total_livre" if name == "grossistes" else "ca").cast("double")
         found.append(store.read_export(spark, f"{folder}/{name}", table.schema).agg(
             F.count(F.lit(1)).alias("nb_lignes"), F.coalesce(total, F.lit(0.0)).alias("total"))

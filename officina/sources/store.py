@@ -93,19 +93,24 @@ def next_version(spark: SparkSession, home: str) -> str:
     return f"{home}/v{max(_versions(spark, home), default=0) + 1}"
 
 
-def latest_version(spark: SparkSession, home: str) -> str:
-    """The newest version at ``home`` whose last table was written to the end.
+def latest_version(spark: SparkSession, home: str, last: str = list(SCHEMAS)[-1]) -> str:
+    """The newest version at ``home`` whose ``last`` table was written to the end.
 
     Earlier versions stay until their owner removes them, so running readers keep theirs.
     """
-    last = list(SCHEMAS)[-1]
     for version in reversed(_versions(spark, home)):
-        done = spark._jvm.org.apache.hadoop.fs.Path(f"{home}/v{version}/{last}/_SUCCESS")
-        if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        if finished_folders(spark, f"{home}/v{version}/{last}"):
             return f"{home}/v{version}"
     raise FileNotFoundError(f"no stored tables at {home}")
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and whose table was written to the end, by name."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(mark.getPath().getParent().toString() for mark in found)
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a result table as a CSV folder with a header line, or as Parquet."""
     writer = df.write.mode("overwrite")

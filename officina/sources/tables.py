@@ -50,7 +50,6 @@ class Tables:
         self.fmt = fmt
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
-        self._row_bounds: dict[int, bool] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:

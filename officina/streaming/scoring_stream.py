@@ -1,10 +1,9 @@
 """Continuous request scoring with Structured Streaming.
 
-Requests arrive as files in a folder. Each micro-batch goes through the same
-validation, scoring and recommendation expressions as the batch job, which are
-row-wise and stateless, and is appended to a Parquet table. The file sink and
-the checkpoint record which input files and output files each batch covers, so
-a stopped job restarted on the same checkpoint neither loses nor repeats rows.
+Requests arrive as files in a folder. They go through the same validation, scoring and
+recommendation as in the batch job. Each micro-batch is parsed once, then routed to the
+models that its requests name, and lands in the output table exactly once (see
+:mod:`officina.streaming.batches`).
 """
 
 from __future__ import annotations
@@ -15,50 +14,35 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.scoring import score_requests
-from ..sources.schemas import REQUETES
-
-
-def request_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of requests read from Parquet files under ``source``."""
-    reader = spark.readStream.schema(REQUETES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+from ..operators.scoring import request_features, score_features, validate_requests
+from .batches import finish, folder_stream, read_batches, start_batches
 
 
 def start_scoring(requests: DataFrame, models: Mapping[str, PipelineModel], output: str,
-                  checkpoint: str, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
-    """Start scoring a request stream into the Parquet table at ``output``.
+                  checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start scoring a stream of requests into the table at ``output``.
 
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it polls at ``processing_time``.
+    The query processes everything present and stops, or with ``processing_time`` goes on polling.
     """
-    writer = (score_requests(requests, models).writeStream
-              .format("parquet")
-              .outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "10 seconds")
-    return writer.start(output)
+    features = request_features(validate_requests(requests))
+    return start_batches(features, output, checkpoint, lambda batch: score_features(batch, models),
+                         processing_time=processing_time)
 
 
-def score_stream(spark: SparkSession, source: str, models: Mapping[str, PipelineModel],
-                 output: str, checkpoint: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score all requests now present under ``source`` and return the output table.
+def score_stream(requests: DataFrame, models: Mapping[str, PipelineModel], output: str,
+                 checkpoint: str) -> DataFrame:
+    """Score all requests now present in the stream and return the output table.
 
     Run it again with the same ``output`` and ``checkpoint`` after new files
     arrive to score only those.
     """
-    requests = request_stream(spark, source, file_glob, max_files_per_trigger)
-    query = start_scoring(requests, models, output, checkpoint)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    # The declared columns, so that an output without rows can be read as well.
-    return spark.read.schema(score_requests(requests, models).schema).parquet(output)
+    finish(start_scoring(requests, models, output, checkpoint))
+    scored = score_features(request_features(validate_requests(requests)), models)
+    return read_batches(requests.sparkSession, output, scored.schema)
+
+
+def score_folder(spark: SparkSession, source: str, models: Mapping[str, PipelineModel], output: str,
+                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`score_stream` for the Parquet files of requests in a folder."""
+    requests = folder_stream(spark, source, "requetes", max_files_per_trigger=max_files_per_trigger)
+    return score_stream(requests, models, output, checkpoint)

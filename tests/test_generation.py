@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from officina.functions.pricing import sale_price
+from officina.functions.pricing import TIER_PRICE_RANGES, sale_price
 from officina.operators import generation
 
 from .tables import tiny_network
@@ -29,3 +29,27 @@ def test_same_output_under_any_partitioning(spark):
     a = generation.generate_sales(t.patients, t.medicaments)
     b = generation.generate_sales(t.patients.repartition(7), t.medicaments.repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_invented_catalogue_keeps_ids_and_tiers(spark):
+    tiers = ["T1", "T2", "T3", "T4", None, "t1", "T5"]
+    given = spark.createDataFrame([(i * 7 - 5000, "given", tiers[i % 7], None) for i in range(7000)],
+                                  "id_medicament long, nom string, categorie string, pfht decimal(12,2)")
+    rows = generation.generate_catalog(given).collect()
+    assert {(r.id_medicament, r.categorie) for r in rows} == {
+        (i * 7 - 5000, tiers[i % 7]) for i in range(7000) if i % 7 < 4} and len(rows) == 4000
+    assert len({r.nom for r in rows}) == 4000 and all(r.nom.isalpha() for r in rows)
+    for tier, (low, high) in TIER_PRICE_RANGES.items():
+        prices = [float(r.pfht) for r in rows if r.categorie == tier]
+        assert low <= min(prices) and max(prices) <= high
+        assert abs(sum(prices) / len(prices) - (low + high) / 2) < (high - low) / 10
+    other = given.repartition(5).withColumn("nom", F.lit("other")).withColumn("pfht", F.lit(1).cast("decimal(12,2)"))
+    assert set(generation.generate_catalog(other).collect()) == set(rows)
+    assert {r.pfht for r in generation.generate_catalog(given, seed=1).collect()} != {r.pfht for r in rows}
+    assert generation.generate_catalog(given.limit(0)).count() == 0
+
+
+def test_permutation_meets_every_number_once(spark):
+    for bits in (2, 6, 12):
+        numbers = spark.range(1 << bits).select(generation.permuted(F.col("id"), bits, 3, "test"))
+        assert sorted(r[0] for r in numbers.collect()) == list(range(1 << bits))

@@ -11,7 +11,7 @@ from officina.operators import demand, forecasting, scoring
 from officina.plans import demand_reports, forecast_jobs
 from officina.plans.common import training
 from officina.sources.tables import read_table
-from officina.streaming.scoring_stream import score_stream
+from officina.streaming.scoring_stream import score_folder
 
 
 def _mae(df):
@@ -75,11 +75,11 @@ def test_stream_equals_batch_across_a_restart(spark, sf_dir, tmp_path):
         for f in os.listdir(source / f"batch{i}"):
             if f.endswith(".parquet"):
                 os.link(source / f"batch{i}" / f, inbox / f"requetes-{i}.parquet")
-    first = score_stream(spark, str(inbox), models, output, checkpoint).count()
+    first = score_folder(spark, str(inbox), models, output, checkpoint).count()
     for f in os.listdir(source / "batch2"):
         if f.endswith(".parquet"):
             os.link(source / "batch2" / f, inbox / "requetes-2.parquet")
-    streamed = score_stream(spark, str(inbox), models, output, checkpoint)
+    streamed = score_folder(spark, str(inbox), models, output, checkpoint)
     batch = scoring.score_requests(requests, models).select(*scoring.RESPONSE_COLUMNS)
     assert first < requests.count()
     assert streamed.count() == requests.count()

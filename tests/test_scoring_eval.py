@@ -42,6 +42,16 @@ def test_validation_codes(spark):
     assert rows[0].error is None and rows[2].error is not None
 
 
+def test_only_a_whole_json_object_is_a_request(spark):
+    """Bodies made up for the test: the first four are objects, the others only begin like one."""
+    good = json.dumps(FORM)
+    bodies = [good, f"  {good}\n", good.replace(", ", ",\n"), _with(ville={"nom": ["Salé"]}),
+              good + "]", good + "] x", good + "}", good + ' , "b": 1', f"{good} {good}", f"{good},{good}",
+              good.replace('"', "'"), good.replace("Casablanca 1", "Casablanca\n1"), f"[{good}]", "null", '"a"', "", None]
+    rows = scoring.validate_requests(_requests(spark, bodies)).orderBy("request_id").collect()
+    assert [r.code for r in rows] == [200] * 4 + [500] * 13
+
+
 def test_request_features(spark):
     bodies = [json.dumps(FORM), _with(mois=3.7, ville="Salé"), _with(mois=13), _with(mois=0)]
     feats = scoring.request_features(scoring.validate_requests(_requests(spark, bodies)))
