@@ -53,10 +53,10 @@ def add_sales(lines: DataFrame, summaries: str) -> None:
 
 def _quantile(values: Column, share: float) -> Column:
     """The first of the sorted values up to which at least ``share`` of the lines lie."""
-    total = F.reduce(values, F.lit(0).cast("bigint"), lambda n, v: n + v.c)
-    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("value"))
+    lines = F.reduce(values, F.lit(0).cast("bigint"), lambda n, v: n + v.c)
+    start = F.struct((-share * lines).alias("ahead"), F.lit(None).cast("double").alias("value"))
     return F.reduce(values, start, lambda seen, v: F.struct(
-        (seen.n + v.c).alias("n"), F.when(seen.n < share * total, v.value).otherwise(seen.value).alias("value")),
+        (seen.ahead + v.c).alias("ahead"), F.when(seen.ahead < 0, v.value).otherwise(seen.value).alias("value")),
         lambda seen: seen.value)
 
 
