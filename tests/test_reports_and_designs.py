@@ -44,7 +44,8 @@ def test_product_trees_beat_the_training_mean(spark, tiny_dir):
     errors = {r.model: r for r in found.groupBy("model").agg(
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("error"),
         F.avg(F.abs(F.col("actual") - mean)).alias("plain"), F.count("*").alias("n")).collect()}
-    assert {r.n for r in errors.values()} == {split.where("jeu = 'test'").count()}
+    groups = demand_reports.product_monthly_demand(spark, tiny_dir).count()
+    assert {r.n for r in errors.values()} == {-(-groups // 5)}
     assert all(errors[m].error < errors[m].plain for m in ("random_forest", "xgboost"))
 
 
