@@ -2,10 +2,12 @@
 
 Each source gets a target number of words. Where it exceeds the words that the
 source has, every document is first taken whole as often as fits; what remains of
-the target is a sample. Each document draws a uniform number ``u`` from a hash of
-its content and is ranked by ``odds(u) / odds(p)``, with ``p`` the part of the source
-still needed. The documents with the lowest ranks are taken until the words reach
-the target, so that the size of each source's sample is fixed, not random.
+the target is a sample. Longer documents hold more context, so a document's chance ``p``
+grows with the square root of its words, such that the expected words are those still needed.
+Where that would exceed 1, the document is certain and taken first. Each other one draws a
+uniform number ``u`` from a hash of its content and is ranked by ``odds(u) / odds(p)``. The
+documents with the lowest ranks are taken until the words reach the target, so that the
+size of each source's sample is fixed, not random.
 
 The running count of words needs no ordering of a whole source in one task: words
 are first summed per slice of the rank, and only the slice in which the target
@@ -74,11 +76,30 @@ def _source_table(sized: DataFrame, **how) -> DataFrame:
         table, "source string, source_size long, target double, whole long, needed double")
 
 
+def _chances(rows: DataFrame) -> DataFrame:
+    """Per source the rate by which a document's weight becomes its chance, the size from which
+    documents are certain, and the words needed beside those.
+
+    ``rows`` has ``source, size, needed``. Going down the different sizes, all larger ones are
+    taken as certain until the rate for the rest gives none of them a chance over 1.
+    """
+    sizes = rows.groupBy("source", "size", "needed").agg((F.count("*") * F.col("size")).alias("words"))
+    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.col("needed") - F.coalesce(F.sum("words").over(larger), F.lit(0))
+    tried = sizes.select("source", "size", left.alias("left"), (
+        left / F.sum(F.col("words") * F.sqrt("size")).over(others)).alias("rate"))
+    return tried.where(F.col("rate") * F.sqrt("size") <= 1).groupBy("source").agg(
+        F.max(F.struct("size", "left", "rate")).alias("c")).select(
+        F.col("source").alias("s"), F.col("c.size").alias("largest"), F.col("c.left").alias("left"),
+        F.col("c.rate").alias("rate"))
+
+
 def _draw(rows: DataFrame) -> DataFrame:
     """``row_id`` of the documents drawn: lowest ranks first, up to the words needed.
 
-    ``rows`` has ``row_id, source, size, needed, u, rank``; within a source the rank grows
-    with ``u``, so slices of ``u`` are slices of the rank. The document at which the sum
+    ``rows`` has ``row_id, source, size, needed, u, rank``; the rank grows
+    with ``u``, from 0 to 1, so slices of ``u`` are slices of the rank. The document at which the sum
     passes the need is taken if that comes nearer to it than leaving it out.
     """
     drawn, low = None, rows.withColumns(
@@ -122,12 +143,15 @@ def mix(sized: DataFrame, seed: int = SEED, **how) -> DataFrame:
     """
     sources = materialize(_source_table(sized, **how), "mix_sources")
     rows = sized.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    wanted = rows.where("size > 0 and needed > 0").select("row_id", "source", "size", "content", "needed")
+    wanted = wanted.join(materialize(_chances(wanted), "mix_chances"), F.col("source").eqNullSafe(F.col("s")))
     # 52 bits of the hash, moved off 0 and 1, where the odds are not defined.
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content"), 12) + 0.5) / float(1 << 52)
-    p = F.col("needed") / F.col("source_size")
-    ranked = rows.where("size > 0 and needed > 0").withColumn("u", u).withColumn(
-        "rank", F.col("u") / (1 - F.col("u")) / (p / (1 - p)))
-    drawn = _draw(ranked.select("row_id", "source", "size", "needed", "u", "rank"))
+    p = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), F.col("rate") * F.sqrt("size")))
+    ranked = wanted.where("size <= largest").withColumn("rank", u / (1 - u) / (p / (1 - p)))
+    drawn = _draw(ranked.select("row_id", "source", "size", F.col("left").alias("needed"),
+                                (F.col("rank") / (1 + F.col("rank"))).alias("u"), "rank"))
+    drawn = drawn.union(wanted.where("size > largest").select("row_id"))
     return rows.join(drawn.withColumn("drawn", F.lit(1)), "row_id", "left").select(
         "row_id", "size", "source_size", "target",
         (F.col("whole") + F.coalesce("drawn", F.lit(0))).alias("copies"))

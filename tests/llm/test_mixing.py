@@ -40,6 +40,30 @@ def test_taken_words_come_near_the_target(spark, monkeypatch):
     assert again == once and sliced == found
 
 
+def test_documents_are_drawn_as_often_as_their_chance_says(spark):
+    sizes = [1, 4, 9, 16, 25, 400] * 50
+    rows = [(i, i, "s", "w " * n) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "row_id long, doc_id long, source string, text string")
+    sized = mixing.sized_documents(docs, "doc_id")
+    # The larger share makes the longest documents certain.
+    for share, sure in ((0.3, set()), (0.93, {400})):
+        needed, certain = share * sum(sizes), set()
+        while True:
+            rest = [n for n in sizes if n not in certain]
+            rate = (needed - sum(n for n in sizes if n in certain)) / sum(n ** 1.5 for n in rest)
+            if rate * max(rest) ** .5 <= 1:
+                break
+            certain.add(max(rest))
+        taken, seeds = dict.fromkeys(sizes, 0), 12
+        for seed in range(seeds):
+            for r in mixing.mix(sized, seed=seed, weights=(1.0,), share=share).where("copies > 0").collect():
+                taken[r.size] += 1
+        for n, times in taken.items():
+            chance = 1 if n in certain else rate * n ** .5
+            assert abs(times / (50 * seeds) - chance) < 0.1
+        assert certain == sure and all(taken[n] == 50 * seeds for n in sure)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = documents(spark)
     mixed = mixing.mixed_documents(docs)
