@@ -31,10 +31,10 @@ from officina.session import fresh_dir, materialize
 
 MARK = b"TOKPLANE"
 BLOCK_IDS = 1 << 16
-# Text that one file holds the ids of, about.
-FILE_TEXT = 128 << 20
+# Text that one file holds the ids of, about. A task reads a whole file.
+FILE_TEXT = 32 << 20
 # Text that is encoded at once, and ids that are read at once, unless one document has more.
-GROUP_TEXT, GROUP_IDS = 8 << 20, 1 << 21
+GROUP_TEXT, GROUP_IDS = 4 << 20, 1 << 20
 TOKENS = "part long, place long, doc_id long, ids binary"
 
 

@@ -20,9 +20,9 @@ from officina.llm.byte_bpe import byte_characters
 
 VOCABULARY = "word_bpe_49k.json"
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 # Pieces that the library encodes at once; what it returns for each takes far more memory than the ids.
-BATCH_PIECES = 10_000
+BATCH_PIECES = 2_000
 # Words of these characters only are lower-cased and cut here. Others, whose composition or
 # case depends on Unicode tables, are left whole to the library.
 PLAIN_WORD = "^[\x00-\x7FÀ-ÿ]*$"
