@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import inventory
+from ..operators import inventory, reach, views
+from ..session import fresh_dir
 from .common import SALES_CTE, sales, tables
 
 
@@ -101,3 +102,40 @@ SELECT g.id_grossiste, g.nom_grossiste, CAST(coalesce(livre, 0) AS BIGINT) AS li
        CAST(coalesce(vendu, 0) AS DOUBLE) / nullif(CAST(coalesce(livre, 0) AS DOUBLE), 0) AS ratio
 FROM grossistes g LEFT JOIN l USING (id_grossiste) LEFT JOIN v USING (id_grossiste)
 """
+
+
+def wholesaler_reach(spark: SparkSession, location: str) -> DataFrame:
+    """Boxes, pharmacies and shared pharmacies of each wholesaler in any run of months.
+
+    The monthly summaries are written to a new folder under the checkpoint folder;
+    :func:`~officina.operators.reach.add_deliveries` adds later deliveries to a lasting one.
+    """
+    folder = fresh_dir(spark, "delivery_summaries")
+    reach.add_deliveries(views.wholesaler_deliveries(tables(spark, location)), folder)
+    return reach.reach_of_periods(spark.read.parquet(folder))
+
+
+WHOLESALER_REACH_SQL = """
+WITH d AS (
+  SELECT a.id_grossiste AS g, a.id_pharmacie AS p, a.quantite_livree AS q,
+         CAST(date_trunc('month', a.date_livraison) AS DATE) AS mois
+  FROM approvisionnement a
+  JOIN grossistes g ON a.id_grossiste = g.id_grossiste
+  JOIN pharmacies ph ON a.id_pharmacie = ph.id_pharmacie
+  WHERE a.date_livraison IS NOT NULL)
+, m AS (SELECT DISTINCT g, mois FROM d)
+, runs AS (SELECT a.g, a.mois AS debut, b.mois AS fin FROM m a JOIN m b ON a.g = b.g AND a.mois <= b.mois)
+, pairs AS (SELECT DISTINCT g, p, mois FROM d)
+, served AS (
+  SELECT DISTINCT r.g, r.debut, r.fin, x.p
+  FROM runs r JOIN pairs x ON x.g = r.g AND x.mois BETWEEN r.debut AND r.fin)
+, counts AS (
+  SELECT s.g, s.debut, s.fin, count(*) AS n, count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM pairs o WHERE o.p = s.p AND o.g <> s.g AND o.mois BETWEEN s.debut AND s.fin)) AS shared
+  FROM served s GROUP BY s.g, s.debut, s.fin)
+, boxes AS (
+  SELECT r.g, r.debut, r.fin, CAST(coalesce(sum(d.q), 0) AS BIGINT) AS total
+  FROM runs r JOIN d ON d.g = r.g AND d.mois BETWEEN r.debut AND r.fin GROUP BY r.g, r.debut, r.fin)
+SELECT g AS id_grossiste, debut, fin, total AS total_livre, n AS nb_pharmacies, shared AS nb_partagees
+FROM counts JOIN boxes USING (g, debut, fin)
+"""
