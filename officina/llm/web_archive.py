@@ -2,12 +2,17 @@
 
 An ARC file begins with a description of itself, which names the version. Version 1
 has five fields per record line, version 2 has ten; both end in the length of what
-follows. The converter takes records by that length, never by searching for the next
-one, and makes up what WARC asks for and ARC lacks: record ids (from the archive's name
-and the record's place in it, so that a rerun gives the same), ISO dates, record types
-and SHA-1 digests. Records whose payload another one has become ``revisit`` records,
+follows. The converter takes records by that length, and makes up what WARC asks for and
+ARC lacks: record ids (from the archive's path and the record's place in it, so that a rerun
+gives the same), ISO dates, record types and SHA-1 digests. Records whose payload another one has become ``revisit`` records,
 which keep the HTTP headers and refer to the record with the payload.
 
+Only where an archive is damaged does the converter look for the next record line. A record
+with a wrong length ends there, and bytes that belong to no record become a ``metadata``
+record without a URL, so nothing is lost. A file without any record line is an error.
+HTTP headers may end their lines with or without a carriage return; they are kept byte
+for byte, as a text with one character (ISO 8859-1) for each byte.
+
 Archives may be compressed with gzip. One task reads each of them whole, so keep them to
 some tens of megabytes.
 """
@@ -32,6 +37,9 @@ ARC_FIELDS = {
     "1": ["url", "ip", "date", "mime", "length"],
     "2": ["url", "ip", "date", "mime", "result", "checksum", "location", "offset", "filename", "length"],
 }
+# A record line, for finding the next one in a damaged archive: URL, address, date, more fields, length.
+RECORD_LINE = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9A-Fa-f.:]+ \d{4,14} [^\n]*\d\r?$", re.MULTILINE)
+HEADER_END = re.compile(rb"\r?\n\r?\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Records per WARC file at most, which bounds what a reading task holds.
@@ -60,41 +68,70 @@ def iso_date(digits: str, default: str) -> str:
     return f"{year}-{month}-{day}T{hour}:{minute}:{second}Z"
 
 
-def read_arc(content: bytes) -> Iterator[tuple[dict[str, str], int, bytes]]:
-    """Header fields, offset and content of each record after the file's description."""
-    at, fields = 0, ARC_FIELDS["1"]
+def split_http(block: bytes) -> tuple[str, bytes]:
+    """The HTTP headers up to the first empty line, and the payload behind it."""
+    if not block.startswith(b"HTTP/"):
+        return "", block
+    gap = HEADER_END.search(block)
+    end = gap.end() if gap else len(block)
+    return block[:end].decode("latin-1"), block[end:]
+
+
+def _line_fields(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """The fields of a record line, null if it isn't one. Bytes that aren't UTF-8 are percent-encoded."""
+    text = re.sub("[\udc80-\udcff]", lambda c: f"%{ord(c[0]) - 0xDC00:02X}", line.decode("utf-8", "surrogateescape"))
+    # A space inside a URL would shift the other fields, so these count from the end.
+    parts = text.rstrip("\r").rsplit(" ", len(names) - 1)
+    return dict(zip(names, parts)) if len(parts) == len(names) and re.fullmatch("[0-9]+", parts[-1]) else None
+
+
+def read_arc(content: bytes) -> Iterator[tuple[dict[str, str] | None, int, bytes]]:
+    """Header fields, offset and content of each record; null fields for bytes outside of records."""
+    def next_line(start: int) -> int:
+        found = RECORD_LINE.search(content, start)
+        return found.start() if found else len(content)
+
+    at, names = 0, ARC_FIELDS["1"]
     while at < len(content):
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
-        line = content[at:end].decode("utf-8", "replace").split(" ")
-        if line == [""]:
+        line = content[at:end]
+        if line in (b"", b"\r"):
             at = end + 1
             continue
-        if not line[-1].strip().isdigit():
-            raise ValueError(f"no record length at byte {at}")
-        start, length = end + 1, int(line[-1])
-        body = content[start:start + length]
-        if at == 0 and line[0].startswith("filedesc:"):
-            fields = ARC_FIELDS[body.split(b" ", 1)[0].decode()]
-            yield dict(zip(ARC_FIELDS["1"], line)), at, b""
+        about = at == 0 and line.startswith(b"filedesc:")
+        # The description's own line has the fields of its version, which only its content tells.
+        fields = _line_fields(line, ["url", "length"] if about else names)
+        if fields is None:
+            start, stop = at, next_line(end)
+            if at == 0 and stop == len(content):
+                raise ValueError("the file has no ARC record line")
         else:
-            # A space inside a URL would shift the other fields, so these count from the end.
-            own = [" ".join(line[:len(line) - len(fields) + 1]), *line[len(line) - len(fields) + 1:]]
-            yield dict(zip(fields, own)), at, body
-        at = start + length + 1
-
-
-def captures_of(name: str, content: bytes) -> Iterator[dict]:
+            start = min(end + 1, len(content))
+            stop = start + int(fields["length"])
+            if stop != len(content) and content[stop:stop + 1] not in (b"\n", b"\r"):
+                stop = next_line(start)
+                stop -= content[start:stop].endswith(b"\n") and stop < len(content)
+        body = content[start:stop]
+        if about:
+            names = ARC_FIELDS.get(body.split(b" ", 1)[0].decode("latin-1"), names)
+            fields = dict(zip(ARC_FIELDS["1"], line.decode("latin-1").split(" ")))
+        yield fields, at, body
+        at = stop
+
+
+def captures_of(path: str, content: bytes) -> Iterator[dict]:
     """The archive's records with all that WARC needs."""
     made = "1970-01-01T00:00:00Z"
     for fields, offset, body in read_arc(content):
-        if fields["url"].startswith("filedesc:"):
+        if fields and fields["url"].startswith("filedesc:"):
             made = iso_date(fields["date"], made)
             continue
-        head, gap, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
-        yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}",
+        head, payload = split_http(body) if fields else ("", body)
+        fields = fields or {"url": None, "ip": None, "date": ""}
+        yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{offset}')}",
                "url": fields["url"], "ip": fields["ip"], "date": iso_date(fields["date"], made),
-               "http_head": (head + gap).decode("utf-8", "replace"), "payload": payload,
+               "http_head": head, "payload": payload,
                "payload_bytes": len(payload), "payload_digest": sha1_base32(payload)}
 
 
@@ -109,7 +146,7 @@ def _records(read: Callable[[str, bytes], Iterator[dict]], schema: str):
             for path, content in zip(batch["path"], batch["content"]):
                 rows, data = [], content.as_py()
                 data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
-                for row in read(path.as_py().rsplit("/", 1)[-1], data):
+                for row in read(path.as_py(), data):
                     rows.append(row)
                     if len(rows) == 256:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
@@ -131,8 +168,8 @@ def convert_arc(archives: DataFrame) -> DataFrame:
 def mark_revisits(captures: DataFrame, order, min_bytes: int = 0) -> DataFrame:
     """``captures`` with ``refers_to``: the record with the same payload that comes last in
     ``order`` (nulls first, then by record id); null for that record itself and for
-    payloads of fewer than ``min_bytes`` bytes. ``captures`` must be a written table."""
-    keys = captures.where(F.col("payload_bytes") >= min_bytes).select(
+    payloads of fewer than ``min_bytes`` bytes or without a URL. ``captures`` must be a written table."""
+    keys = captures.where((F.col("payload_bytes") >= min_bytes) & F.col("url").isNotNull()).select(
         "record_id", "payload_digest", "payload_bytes", order.alias("place"))
     last = keys.groupBy("payload_digest", "payload_bytes").agg(
         F.max(F.struct(F.col("place").isNotNull().alias("known"), "place", "record_id")).alias("last"))
@@ -144,9 +181,10 @@ def mark_revisits(captures: DataFrame, order, min_bytes: int = 0) -> DataFrame:
 def warc_record(row: dict) -> bytes:
     """One WARC 1.1 record, a ``revisit`` if ``refers_to`` is given."""
     revisit = row["refers_to"] is not None
-    head = (row["http_head"] or "").encode()
+    head = (row["http_head"] or "").encode("latin-1")
     block = head if revisit else head + row["payload"]
-    fields = [("WARC-Type", "revisit" if revisit else "response" if head else "resource"),
+    kind = "revisit" if revisit else "metadata" if row["url"] is None else "response" if head else "resource"
+    fields = [("WARC-Type", kind),
               ("WARC-Record-ID", f"<{row['record_id']}>"), ("WARC-Date", row["date"]),
               ("WARC-Target-URI", row["url"]), ("WARC-IP-Address", row["ip"]),
               ("WARC-Payload-Digest", f"sha1:{row['payload_digest']}"),
@@ -156,7 +194,7 @@ def warc_record(row: dict) -> bytes:
               ("Content-Length", len(block))]
     if revisit:
         fields[1:1] = [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", f"<{row['refers_to']}>")]
-    lines = "".join(f"{name}: {value}\r\n" for name, value in fields)
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value is not None)
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
@@ -173,7 +211,7 @@ def write_warc(captures: DataFrame, folder: str) -> None:
         "maxRecordsPerFile", FILE_RECORDS).text(folder, compression="gzip")
 
 
-def warc_rows(name: str, content: bytes) -> Iterator[dict]:
+def warc_rows(path: str, content: bytes) -> Iterator[dict]:
     """The records of a WARC file, taken by their declared lengths. Where a record holds its
     payload, length and digest are worked out from it, else the header gives them."""
     at = 0
@@ -183,12 +221,12 @@ def warc_rows(name: str, content: bytes) -> Iterator[dict]:
         fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
         start, length = end + 4, int(fields["content-length"])
         block = content[start:start + length]
-        head, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        head, payload = split_http(block) if fields["warc-type"] != "metadata" else ("", block)
         kept = fields["warc-type"] != "revisit"
         refers = fields.get("warc-refers-to")
         yield {"record_id": fields["warc-record-id"][1:-1], "record_type": fields["warc-type"],
                "refers_to": refers and refers[1:-1], "url": fields.get("warc-target-uri"),
-               "date": fields["warc-date"], "http_head": (head + gap).decode("utf-8", "replace"),
+               "date": fields["warc-date"], "http_head": head,
                "payload_bytes": len(payload) if kept else int(fields["warc-payload-length"]),
                "payload_digest": sha1_base32(payload) if kept
                else fields["warc-payload-digest"].removeprefix("sha1:")}

@@ -61,3 +61,38 @@ def test_warc_round_trip_with_revisits(spark):
 def test_broken_length_is_an_error():
     with pytest.raises(ValueError):
         list(wa.captures_of("x", b"http://a 1.2.3.4 2020 text/html many\nabc"))
+
+
+def test_headers_keep_their_bytes_and_line_ends(spark):
+    heads = [b"HTTP/1.0 200 OK\nX-Name: caf\xe9\n\n", b"HTTP/1.0 200 OK\r\nX-Name: caf\xc3\xa9\r\n\r\n",
+             b"HTTP/1.0 200 OK\n\r\n", b"HTTP/1.0 204 cut off"]
+    bodies = [b"\x00\xff\r\n\r\n\n\n", b"\n\nx", b"\r\n\r\n", b""]
+    content = _arc("1", [(f"http://{i}/", "2020", h + b) for i, (h, b) in enumerate(zip(heads, bodies))])
+    content = content.replace(b"http://1/ ", b"http://1/\xe9\xc3\xa9 ")
+    found = list(wa.captures_of("x", content))
+    assert [(f["http_head"].encode("latin-1"), f["payload"]) for f in found] == list(zip(heads, bodies))
+    assert found[1]["url"] == "http://1/%E9é"
+    # Archives of one name in two folders stay apart.
+    archives = spark.createDataFrame([("/a/x.arc", content), ("/b/x.arc", content)], "path string, content binary")
+    rows = wa.arc_to_warc(archives, fresh_dir(spark, "test_heads"), F.lit(1)).collect()
+    assert len({r.record_id for r in rows}) == len(rows) == 8
+    assert sorted(r.http_head.encode("latin-1") for r in rows) == sorted(heads * 2)
+    assert sum(r.record_type == "revisit" for r in rows) == 4
+
+
+@pytest.mark.parametrize("version", ["1", "2"])
+@pytest.mark.parametrize("damage", [b"", b"7", b"x", b"999999999"])
+def test_a_damaged_record_costs_no_other_one(spark, version, damage):
+    """The length of the third record is cut, wrong, no number or far too large."""
+    records = [(f"http://{i}/", "20200101000000", b"HTTP/1.1 200 OK\r\n\r\n" + b"line %d\n" % i * 9) for i in range(6)]
+    whole, length = _arc(version, records), b" %d\n" % len(records[2][2])
+    at = whole.index(length, whole.index(b"http://2/"))
+    broken = whole[:at] + (b" " + damage if damage else b"") + b"\n" + whole[at + len(length):]
+    found = list(wa.captures_of("x", broken))
+    others = {f["url"]: f["http_head"].encode() + f["payload"] for f in found}
+    assert all(others[url] == body for url, _, body in records if url != "http://2/")
+    assert sum(f["payload"].count(b"line 2") for f in found) == 9
+    archives = spark.createDataFrame([("x", broken)], "path string, content binary")
+    rows = wa.arc_to_warc(archives, fresh_dir(spark, "test_damage"), F.lit(1)).collect()
+    assert sorted((r.url or "", r.payload_digest) for r in rows) == sorted(
+        (f["url"] or "", f["payload_digest"]) for f in found)
