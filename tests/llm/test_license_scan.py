@@ -24,10 +24,12 @@ def _plain(text):
         places += at
         labels |= {label} if at else set()
     more = set(labels)
-    for notice, label in license_scan.NOTICES.items():
-        own = {w.decode() for w in license_scan.words_of(notice)}
-        if any(len(own & set(words[i:i + 48])) >= 0.9 * len(own) for i in range(0, len(words), 24)):
-            more.add(label)
+    for templates, part in ((license_scan.NOTICES, 0.9), (license_scan.LICENSES, 0.6)):
+        for notice, label in templates.items():
+            own = [w.decode() for w in license_scan.words_of(notice)]
+            step, own = license_scan.step_of(len(own)), set(own)
+            if any(len(own & set(words[i:i + 2 * step])) >= part * len(own) for i in range(0, len(words), step)):
+                more.add(label)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(labels)), ",".join(sorted(more)))
 
@@ -40,3 +42,19 @@ def test_labels_and_places_match_a_plain_search(spark):
         sorted(((i, *_plain(t)) for i, t in texts), key=str)
     assert all(0 <= r.score <= 1 and (r.score > 0) == bool(r.labels) for r in found)
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_whole_licenses_are_found_without_their_first_sentence(spark):
+    # Licence texts among made-up words, at every place in a block, and texts that only share some words.
+    texts, wanted = [], []
+    for license, label in license_scan.LICENSES.items():
+        rest = re.split(r"(?:conditions are met:|conditions:|with the License\.)", license, maxsplit=1)[1]
+        for before in range(0, 400, 37):
+            texts.append("word " * before + rest + " more" * (before % 90))
+            wanted.append(label)
+        texts.append(" ".join(rest.split()[:len(rest.split()) // 3]))
+        wanted.append("")
+    docs = documents(spark, list(enumerate(texts))).selectExpr("monotonically_increasing_id() row_id", "doc_id", "text")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs, notices={}).collect()}
+    assert found == dict(enumerate(wanted))
+    assert {i: _plain(t)[-1] for i, t in enumerate(texts) if wanted[i]}.items() <= found.items()
