@@ -51,6 +51,19 @@ def _build_graph(key: tuple, rows: pd.DataFrame, least: float) -> pd.DataFrame:
         "beam": [graph.audited_beam(least, RECALL)]})
 
 
+def _verified(queries: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray,
+              least: float) -> np.ndarray:
+    """Which of the pairs have a cosine of at least ``least`` in double precision."""
+    rows, at = np.unique(left, return_inverse=True)
+    # Where most vectors are links, one product of all is far faster than one for each pair.
+    if len(left) > len(rows) * len(vectors) // 8:
+        return (queries[rows] @ vectors.T >= least)[at, right]
+    size = max(1, (1 << 22) // vectors.shape[1])
+    parts = [slice(i, i + size) for i in range(0, len(left), size)]
+    return np.concatenate([np.zeros(0, dtype=bool)] + [
+        np.einsum("qd,qd->q", queries[left[p]], vectors[right[p]]) >= least for p in parts])
+
+
 def _query(rows: pd.DataFrame, graphs: pd.DataFrame, least: float) -> pd.DataFrame:
     if not len(rows) or not len(graphs):
         return pd.DataFrame({"row_id": [], "n_links": [], "other": []}, dtype="int64")
@@ -59,21 +72,19 @@ def _query(rows: pd.DataFrame, graphs: pd.DataFrame, least: float) -> pd.DataFra
     vectors = np.frombuffer(stored["vectors"]).reshape(len(ids), -1)
     levels = [np.frombuffer(x, dtype=np.int32).reshape(-1, SmallWorld.links) for x in stored["levels"]]
     own = rows["row_id"].to_numpy(np.int64)
-    left, right = SmallWorld(vectors, levels).linked(queries, least, int(stored["beam"]))
-    sure = np.zeros(len(left), dtype=bool)
-    for part in range(0, len(left), 1 << 16):
-        span = slice(part, part + (1 << 16))
-        sure[span] = np.einsum("qd,qd->q", queries[left[span]], vectors[right[span]]) >= least
-    sure &= own[left] != ids[right]
-    left, right = left[sure], right[sure]
     # Queries and nodes in one numbering; every group hangs on its smallest member.
-    nodes = np.unique(np.concatenate((own[left], ids[right])))
-    label = np.arange(len(nodes))
-    merge_groups(label, np.searchsorted(nodes, own[left]), np.searchsorted(nodes, ids[right]))
-    counts = np.bincount(left, minlength=len(own))
-    return pd.DataFrame({"row_id": np.concatenate((own, nodes)),
-                         "n_links": np.concatenate((counts, np.zeros(len(nodes), dtype=np.int64))),
-                         "other": np.concatenate((own, nodes[label]))})
+    nodes = np.unique(np.concatenate((own, ids)))
+    label, counts = np.arange(len(nodes)), np.zeros(len(own), dtype=np.int64)
+    own_place, place = np.searchsorted(nodes, own), np.searchsorted(nodes, ids)
+    for left, right in SmallWorld(vectors, levels).links_in_parts(queries, least, int(stored["beam"])):
+        sure = (own[left] != ids[right]) & _verified(queries, vectors, left, right, least)
+        left, right = left[sure], right[sure]
+        counts += np.bincount(left, minlength=len(own))
+        merge_groups(label, own_place[left], place[right])
+    hung = np.flatnonzero(label != np.arange(len(nodes)))
+    return pd.DataFrame({"row_id": np.concatenate((own, nodes[hung])),
+                         "n_links": np.concatenate((counts, np.zeros(len(hung), dtype=np.int64))),
+                         "other": np.concatenate((own, nodes[label[hung]]))})
 
 
 def embedding_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:

@@ -8,6 +8,8 @@ unopened nodes and keeps the best of what it has seen, as many as its beam is wi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 LINKS = 16
@@ -18,6 +20,8 @@ WIDEST_BEAM = 128
 OPENED_AT_ONCE = 4
 # Queries that move together, and nodes that join the graph together.
 BATCH = 1024
+# Queries compared with every node at a time; all pairs may be links.
+COMPARED = 64
 
 
 def _nearest(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray,
@@ -128,14 +132,14 @@ class SmallWorld:
                 links[nodes] = _spread(self.vectors, nodes, both)
             first = int(new[-1]) + 1
 
-    def linked(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, node) with a similarity of about ``least`` or more.
+    def links_in_parts(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, node) with a similarity of about ``least`` or more, a part at a time, so
+        that large groups need no more memory than small ones.
 
         A query whose beam holds nothing else may have more of them than the beam is wide;
         it is compared with every node, as are all queries if the beam has room for every node.
         """
         least -= 1e-5
-        pairs = []
         for first in range(0, len(queries), BATCH):
             own = np.asarray(queries[first:first + BATCH], dtype=np.float32)
             full = np.ones(len(own), dtype=bool)
@@ -143,14 +147,17 @@ class SmallWorld:
                 ids, near = _nearest(self.vectors, self.levels[0], own, self._entries(own), beam)
                 full = (near >= least).all(axis=1)
                 row, column = np.nonzero((near >= least) & ~full[:, None])
-                pairs.append((row + first, ids[row, column]))
+                yield row + first, ids[row, column].astype(np.int64)
             many = np.flatnonzero(full)
-            for part in range(0, len(many), BATCH // 4):
-                rows = many[part:part + BATCH // 4]
+            for part in range(0, len(many), COMPARED):
+                rows = many[part:part + COMPARED]
                 row, column = np.nonzero(own[rows] @ self.vectors.T >= least)
-                pairs.append((rows[row] + first, column))
-        return tuple(np.concatenate(x).astype(np.int64) for x in zip(*pairs)) if pairs else \
-            (np.zeros(0, dtype=np.int64),) * 2
+                yield rows[row] + first, column
+
+    def linked(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of :meth:`links_in_parts` at once."""
+        none = np.zeros(0, dtype=np.int64)
+        return tuple(map(np.concatenate, zip((none, none), *self.links_in_parts(queries, least, beam))))
 
     def _probes(self, least: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Vectors that lie just within reach of random nodes, and how many links each has.
@@ -186,7 +193,9 @@ class SmallWorld:
         queries, links = self._probes(least, probes)
         beam = BEAM
         while beam <= WIDEST_BEAM and beam < len(self.vectors):
-            found = np.bincount(self.linked(queries, least, beam)[0], minlength=len(queries))
+            found = np.concatenate([
+                np.bincount(self.linked(part, least, beam)[0], minlength=len(part))
+                for part in (queries[i:i + COMPARED] for i in range(0, len(queries), COMPARED))])
             searched = (links > 0) & ((links < beam) | (found < links))
             if not searched.any() or (found[searched] / links[searched]).mean() >= recall:
                 return beam

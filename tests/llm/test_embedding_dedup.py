@@ -1,6 +1,9 @@
 """Near-duplicate vectors against a full comparison."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from officina.llm import embedding_dedup
@@ -75,3 +78,19 @@ def test_a_large_group_does_not_hide_what_small_ones_lose(part, enough, beam):
     graph = _MissesSmallGroups(pick.permutation(vectors))
     graph.enough = enough
     assert graph.audited_beam(0.9, 0.98) == beam
+
+
+def test_a_large_group_of_copies_needs_little_memory():
+    """A third of all vectors may be copies of one; their pairs are never held at once."""
+    vectors = np.random.default_rng(3).standard_normal((6000, 16))
+    vectors[1000:] = vectors[0]
+    rows = pd.DataFrame({"row_id": np.arange(6000), "place": np.arange(6000), "embedding": list(vectors)})
+    graph = embedding_dedup._build_graph((16, 0), rows, 0.9)
+    tracemalloc.start()
+    found = embedding_dedup._query(rows[3000:5000], graph, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.n_links[:2000] == 5000).all() and len(found) == 2000 + 5000
+    assert (found.other[2000:] == 0).all()
+    # All pairs as two columns of numbers would take 160 MB.
+    assert peak < 60e6
