@@ -1,4 +1,4 @@
-"""Seeded synthetic catalogues, sales and deliveries for a given network, generated on the executors.
+"""Seeded synthetic catalogues, networks, sales and deliveries, generated on the executors.
 
 Every random draw is a uniform number in (0, 1) computed from a hash of the
 seed, the purpose of the draw and the row's key, so the same seed gives the same
@@ -8,6 +8,8 @@ distributed running totals, never a single-partition window.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,64 @@ def generate_catalog(medicaments: DataFrame, seed: int = 42) -> DataFrame:
                            (price.cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("pfht"))
 
 
+def normal(seed: int, purpose: str, mean: float, deviation: float, *keys: Column) -> Column:
+    """A normal draw, by the Box-Muller formula from two uniform ones."""
+    radius = F.sqrt(F.lit(-2.0) * F.log(uniform(seed, f"{purpose} radius", *keys)))
+    return F.lit(mean) + F.lit(deviation) * radius * F.cos(
+        F.lit(2 * math.pi) * uniform(seed, f"{purpose} angle", *keys))
+
+
+def _numbered_in(rows: DataFrame, group: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their place ``_n`` in the order of group and key, and per group the place
+    before its first row (``_before``) and its ``_size``.
+
+    All rows are put in order together, so a group that holds most of them is not one task's work.
+    """
+    ordered = running_totals(rows, [group, key], position_col="_n")
+    return ordered, ordered.groupBy(group).agg((F.min("_n") - 1).alias("_before"), F.count("*").alias("_size"))
+
+
+def _drawn_from(rows: DataFrame, pool: DataFrame, groups: DataFrame, group: str, draw: Column) -> DataFrame:
+    """``rows``, each with an evenly drawn row of the numbered ``pool``: one of its own group, or of
+    the whole pool if that has none in the group. An empty pool leaves nulls."""
+    everything = groups.agg(F.coalesce(F.sum("_size"), F.lit(0))).scalar()
+    place = F.coalesce(F.col("_before") + F.floor(draw * F.col("_size")), F.floor(draw * everything)) + 1
+    wanted = rows.join(groups, group, "left").withColumn("_n", place).drop("_before", "_size")
+    return wanted.join(pool.drop(group, "n_total"), "_n", "left").drop("_n")
+
+
+def generate_network(villes: DataFrame, grossistes: DataFrame, pharmacies: DataFrame, patients: DataFrame,
+                     seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Invented pharmacies and patients, as many in each city as the given ones.
+
+    Of the given rows only id and city are read; rows in an unknown city are left out. Names are
+    the city's with a number. All pharmacies of a city buy from one wholesaler, of the city's region if
+    it has any. Patients go to a pharmacy of their city, or to any if it has none.
+    """
+    cities = villes.select("id_ville", "nom_ville", "id_region")
+    pool, regions = _numbered_in(grossistes.select("id_grossiste", "id_region"), "id_region", "id_grossiste")
+    suppliers = _drawn_from(cities, pool, regions, "id_region", uniform(seed, "wholesaler", F.col("id_ville")))
+
+    def named(given: DataFrame, key: str, prefix: str, sep: str) -> DataFrame:
+        ordered, groups = _numbered_in(given.select(key, "id_ville").join(
+            suppliers.select("id_ville", "nom_ville", "id_grossiste"), "id_ville"), "id_ville", key)
+        number = (F.col("_n") - F.col("_before")).cast("string")
+        return ordered.join(groups, "id_ville").withColumn(
+            "nom", F.concat(F.lit(prefix), "nom_ville", F.lit(sep), number))
+
+    shop, person = F.col("id_pharmacie"), F.col("id_patient")
+    shops = named(pharmacies, "id_pharmacie", "Pharmacie ", " ").select(
+        "id_pharmacie", "nom", "id_ville", "id_grossiste", uniform_int(seed, "stock", 500, 2000, shop).alias("stock"),
+        (uniform_int(seed, "margin", 2000, 3400, shop).cast("decimal(20,0)") / 100).cast("decimal(5,2)").alias("marge"))
+    pool, by_city = _numbered_in(shops.select("id_pharmacie", "id_ville"), "id_ville", "id_pharmacie")
+    boxes = F.greatest(F.lit(1), normal(seed, "boxes", 12.26, 3.0, person).cast("long")).cast("long")
+    people = _drawn_from(named(patients, "id_patient", "Patient_", "_").select("id_patient", "nom", "id_ville"),
+                         pool, by_city, "id_ville", uniform(seed, "pharmacy", person))
+    return shops, people.select(
+        "id_patient", "nom", "id_ville", "id_pharmacie", boxes.alias("consommation_annuelle_boites"),
+        F.lit(500).cast("decimal(12,2)").alias("depense_annuelle"))
+
+
 def _indexed_products(medicaments: DataFrame) -> tuple[DataFrame, Column]:
     """Products numbered 0..n-1 by id, and n as a scalar."""
     products = medicaments.select("id_medicament", "categorie", "pfht")

@@ -7,6 +7,7 @@ distributed aggregates and anti-joins, or set the lines at fault apart; nothing
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -72,37 +73,38 @@ def _declared_checks(t: Tables, table: str, key: str) -> DataFrame:
         for rule, c, v in checks])))
 
 
-def _dangling_references(t: Tables) -> DataFrame:
-    """Rows per foreign key whose value stands in no row of the table it refers to.
+def _dangling_references(t: Tables, names: Collection[str]) -> DataFrame:
+    """Rows per foreign key of the named tables whose value stands in no row of the table it refers to.
 
     Each table is read once and reduced to its distinct references before the shuffle, so a
     value that many rows share costs no more than a rare one.
     """
     used, known = [], []
-    for table in dict.fromkeys(name for name, *_ in FOREIGN_KEYS):
-        columns = [c for name, c, _, _ in FOREIGN_KEYS if name == table]
+    keys = [key for key in FOREIGN_KEYS if key[0] in names]
+    for table in dict.fromkeys(name for name, *_ in keys):
+        columns = [c for name, c, _, _ in keys if name == table]
         used.append(t[table].select(*[F.col(c).cast("bigint").alias(c) for c in columns])
                     .unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
                     .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("violations"))
                     .withColumn("table_name", F.lit(table)))
-    for ref, key in dict.fromkeys((ref, key) for _, _, ref, key in FOREIGN_KEYS):
+    for ref, key in dict.fromkeys((ref, key) for _, _, ref, key in keys):
         users = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"))
-                          for name, c, target, _ in FOREIGN_KEYS if target == ref])
+                          for name, c, target, _ in keys if target == ref])
         known.append(t[ref].select(F.col(key).cast("bigint").alias("value"), F.inline(users)))
     used, known = reduce(DataFrame.unionByName, used), reduce(DataFrame.unionByName, known)
     return used.join(known, ["table_name", "column_name", "value"], "left_anti").select(
         "table_name", F.lit("foreign_key").alias("rule"), "column_name", "violations")
 
 
-def constraint_report(t: Tables) -> DataFrame:
-    """One row per declared constraint with its number of violations (zeros included).
+def constraint_report(t: Tables, names: Collection[str] = tuple(name for name, _ in PRIMARY_KEYS)) -> DataFrame:
+    """One row per declared constraint of the named tables with its number of violations (zeros included).
 
     * duplicate_key: rows minus distinct non-null keys, counted exactly;
     * not_null: null values in a required column;
     * foreign_key: non-null values matching no key of the referenced table.
     """
-    parts = [_declared_checks(t, table, key) for table, key in PRIMARY_KEYS]
-    found = reduce(DataFrame.unionByName, [*parts, _dangling_references(t)])
+    parts = [_declared_checks(t, table, key) for table, key in PRIMARY_KEYS if table in names]
+    found = reduce(DataFrame.unionByName, [*parts, _dangling_references(t, names)])
     return found.groupBy("table_name", "rule", "column_name").agg(
         F.sum("violations").alias("violations"))
 

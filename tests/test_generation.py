@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from officina.functions.pricing import TIER_PRICE_RANGES, sale_price
 from officina.operators import generation
+from officina.plans import generation_jobs
+from officina.sources import store
 
 from .tables import tiny_network
 
@@ -53,3 +55,47 @@ def test_permutation_meets_every_number_once(spark):
     for bits in (2, 6, 12):
         numbers = spark.range(1 << bits).select(generation.permuted(F.col("id"), bits, 3, "test"))
         assert sorted(r[0] for r in numbers.collect()) == list(range(1 << bits))
+
+
+def test_invented_network_keeps_only_ids_and_cities(spark):
+    t = tiny_network(spark)
+    cities = spark.createDataFrame([(1, "Rabat", 1), (2, "Salé", 1), (3, "Casablanca", 2), (4, "Fès", 7)],
+                                   t.villes.schema)
+    shops = spark.range(1, 41).selectExpr("id id_pharmacie", "'real' nom", "case when id % 10 = 0 then 9 "
+                                          "when id % 3 = 0 then 4 else 1 end id_ville")
+    people = spark.range(3000).selectExpr("id * 3 id_patient", "'real' nom", "case when id < 2000 then 1 else 3 end id_ville")
+    invented = lambda shops, people, seed=42: generation.generate_network(cities, t.grossistes, shops, people, seed)
+    made = [table.collect() for table in invented(shops, people)]
+    again = [table.collect() for table in invented(shops.repartition(5), people.orderBy(F.rand(1)).repartition(7))]
+    assert [*map(set, made)] == [*map(set, again)]
+    assert {r.stock for r in made[0]} != {r.stock for r in invented(shops, people, 7)[0].collect()}
+
+    where = {r.id_pharmacie: r.id_ville for r in made[0]}
+    assert where == {r.id_pharmacie: r.id_ville for r in shops.where("id_ville < 9").collect()}
+    n = sum(v == 1 for v in where.values())
+    assert {r.nom for r in made[0] if r.id_ville == 1} == {f"Pharmacie Rabat {i}" for i in range(1, n + 1)}
+    assert {r.nom for r in made[1] if r.id_ville == 3} == {f"Patient_Casablanca_{i}" for i in range(1, 1001)}
+    assert all(500 <= r.stock <= 2000 and 20 <= r.marge <= 34 for r in made[0])
+    # Rabat's region has one wholesaler; that of Fès has none, so all of its pharmacies share any one.
+    assert {r.id_grossiste for r in made[0] if r.id_ville == 1} == {1}
+    assert len({r.id_grossiste for r in made[0] if r.id_ville == 4}) == 1
+    # Patients of Rabat stay there; those of Casablanca, which has no pharmacy, go anywhere.
+    assert {r.id_pharmacie for r in made[1] if r.id_ville == 1} == {p for p, v in where.items() if v == 1}
+    assert {r.id_pharmacie for r in made[1] if r.id_ville == 3} == set(where)
+    boxes = [r.consommation_annuelle_boites for r in made[1]]
+    assert min(boxes) >= 1 and 11.3 <= sum(boxes) / len(boxes) <= 12.2
+    nobody = invented(shops.limit(0), people)
+    assert nobody[0].count() == 0 and nobody[1].where("id_pharmacie is null").count() == 3000
+
+
+def test_invented_network_is_written_with_its_trade(spark, tiny_dir):
+    rows = generation_jobs.generate_network(spark, tiny_dir)
+    assert rows.count() == rows.select("id_patient").distinct().count() > 0
+    folder = generation_jobs.latest_network(spark, tiny_dir)
+    broken = spark.read.parquet(f"{folder}/{generation_jobs.KEY_CHECK}")
+    assert {r.table_name for r in broken.collect()} == set(generation_jobs.INVENTED)
+    assert broken.where("violations > 0").count() == 0
+    sold = store.read_stored(spark, folder, "ventes")
+    assert sold.count() == rows.agg(F.sum("consommation_annuelle_boites")).first()[0]
+    assert store.read_stored(spark, folder, "approvisionnement").count() == 12 * store.read_stored(
+        spark, folder, "pharmacies").count()
