@@ -42,6 +42,8 @@ LONG = 256
 ROWS_AT_ONCE = 1 << 17
 BYTES_AT_ONCE = 1 << 18
 TEXTS_AT_ONCE = 256
+# Windows of a text whose anchors are found at a time; this takes about 100 bytes of memory each.
+PART = 1 << 20
 # Pieces of text with one anchor that a task sorts; windows of more are compared by digest.
 SORTED_PIECES = 1 << 15
 # An anchor goes to one more task for every SEEN_PER_TASK times that it occurs in about
@@ -62,9 +64,10 @@ def _joined(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     return mixed + right[width:width + len(mixed)]
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, ...]:
-    """For each anchor: its place, the first and last window it stands for, the hash of its
-    gram and that of the long string from it on, 0 where the text ends before."""
+def anchors(data: bytes, windows: int | None = None) -> tuple[np.ndarray, ...]:
+    """For each anchor of the first ``windows`` windows, or of all: its place, the first and last
+    window it stands for, the hash of its gram and that of the long string from it on, 0 where
+    the text ends before."""
     if len(data) < WINDOW:
         return (np.zeros(0, dtype=np.int64),) * 5
     hashes = {1: _BYTE_HASHES[np.frombuffer(data, dtype=np.uint8)]}
@@ -75,7 +78,7 @@ def anchors(data: bytes) -> tuple[np.ndarray, ...]:
     reach = WINDOW - GRAM + 1
     for step in (1, 2, 4, 8, 16, reach - 32):
         least = np.minimum(least[:-step], least[step:])
-    place = (least & _PLACE).astype(np.int64)
+    place = (least[:windows] & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     place, last = place[first], np.r_[first[1:], len(place)] - 1
     far = np.zeros(len(data), dtype=np.uint64)
@@ -113,16 +116,35 @@ def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
+def _anchor_rows(found: list[tuple]) -> pa.RecordBatch:
+    """One row per anchor, for parts of texts with their ``doc``, ``mark``, start and anchors."""
+    count = [len(a[0]) for *_, a in found]
+    doc, mark, start = (np.repeat(np.array(c, dtype=np.int64), count) for c in list(zip(*found))[:3])
+    place, first, last, gram, far = (np.concatenate(c).astype(np.int64) for c in zip(*(a for *_, a in found)))
+    # One number for the place and how far before it its windows begin and end.
+    at = start + place << 14 | (place - first) << 7 | (place - last)
+    return _batch(gram=gram, far=far, doc=doc, mark=mark, at=at)
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of all texts, long ones taken a part at a time.
+
+    A part goes on for as far as its last window's anchor looks ahead. An anchor whose windows
+    lie in two parts gets a row for each.
+    """
+    found, held = [], 0
     for batch in _few_texts(batches):
-        found = [anchors(t.as_py() or b"") for t in batch["text"]]
-        count = [len(f[0]) for f in found]
-        place, first, last, gram, far = (np.concatenate([*x, np.zeros(0, dtype=np.int64)]).astype(np.int64)
-                                         for x in zip(*found))
-        # One number for the place and how far before it its windows begin and end.
-        at = place << 14 | (place - first) << 7 | (place - last)
-        yield _batch(gram=gram, far=far, doc=np.repeat(batch["doc"].to_numpy(), count),
-                     mark=np.repeat(batch["mark"].to_numpy(), count), at=at)
+        for doc, mark, text in zip(batch["doc"].to_numpy(), batch["mark"].to_numpy(), batch["text"]):
+            data = memoryview(text.as_buffer() or b"")
+            for start in range(0, len(data) - WINDOW + 1, PART):
+                part = data[start:start + PART + WINDOW + LONG]
+                found.append((doc, mark, start, anchors(part, PART)))
+                held += len(part)
+                if held >= PART:
+                    yield _anchor_rows(found)
+                    found, held = [], 0
+    if found:
+        yield _anchor_rows(found)
 
 
 def _dealt_anchors(docs: DataFrame) -> DataFrame:
@@ -184,27 +206,27 @@ def _open_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = at >> 14
         first, last = place - (at >> 7 & 127), place - (at & 127)
         # Documents one after the other on one line, with a gap that no copy reaches over.
-        new = np.r_[True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])]
-        head = np.flatnonzero(new)
+        head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])])
         length = np.maximum.reduceat(place, head) + LONG + 1
-        base = (np.cumsum(length) - length)[np.cumsum(new) - 1]
-        steps = np.zeros(int(length.sum()) + 1, dtype=np.int32)
-        np.add.at(steps, (base + place)[copied], 1)
-        np.add.at(steps, (base + place)[copied] + LONG - WINDOW + 1, -1)
-        known = np.cumsum(steps) > 0
-        free = np.flatnonzero(~known)
-        start, end = np.searchsorted(free, base + first), np.searchsorted(free, base + last, "right")
-        left = start < end
-        edges = np.flatnonzero(np.diff(np.r_[False, known].astype(np.int8)))
-        runs = edges.reshape(-1, 2)
-        owner = head[np.searchsorted(base[head], runs[:, 0], "right") - 1]
+        base = np.repeat(np.cumsum(length) - length, np.diff(np.r_[head, len(doc)]))
+        # All windows within a long copy repeat. Copies that touch make one run, ``start`` to ``end``.
+        copy = (base + place)[copied]
+        ends = copy + LONG - WINDOW + 1
+        new = np.flatnonzero(np.r_[True, copy[1:] > ends[:-1]]) if len(copy) else copy
+        start, end = copy[new], ends[np.r_[new[1:], len(copy)] - 1] if len(copy) else copy
+        owner = head[np.searchsorted(base[head], start, "right") - 1]
+        # What is open of an anchor's windows begins after a run and ends before one.
+        bounds = [np.r_[-1, c] for c in (start, end)]
+        run = [np.searchsorted(start, base + c, "right") for c in (first, last)]
+        low = np.maximum(base + first, bounds[1][run[0]])
+        high = np.where(base + last < bounds[1][run[1]], bounds[0][run[1]] - 1, base + last)
+        left = low <= high
         join = lambda a, b: np.concatenate((a, b))
         yield _batch(
             doc=join(doc[owner], doc[left]), mark=join(mark[owner], mark[left]),
-            first=join(runs[:, 0] - base[owner], free[start[left]] - base[left]),
-            last=join(runs[:, 1] - 1 - base[owner], free[end[left] - 1] - base[left]),
-            gram=join(np.zeros(len(runs), dtype=np.int64), gram[left]),
-            open=join(np.zeros(len(runs), dtype=bool), np.ones(int(left.sum()), dtype=bool)))
+            first=join(start - base[owner], (low - base)[left]), last=join(end - 1 - base[owner], (high - base)[left]),
+            gram=join(np.zeros(len(start), dtype=np.int64), gram[left]),
+            open=join(np.zeros(len(start), dtype=bool), np.ones(int(left.sum()), dtype=bool)))
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from officina.llm import substring_dedup
 from officina.llm.suffix_order import suffix_array
@@ -63,9 +64,25 @@ def test_anchors_repeat_alike_in_batches_of_any_size():
     assert found[0] == found[1] == found[2]
 
 
+def test_long_texts_have_the_same_anchors_in_parts(monkeypatch):
+    data = np.random.default_rng(5).integers(97, 101, 5000).astype(np.uint8).tobytes() + b"ab" * 500
+    batch = pa.RecordBatch.from_pydict({"doc": [1], "mark": [2], "text": pa.array([data], pa.binary())})
+    # Every window with the place and hashes of its anchor.
+    windows = lambda: [(r["gram"], r["far"], r["at"] >> 14, w) for b in substring_dedup._find_anchors(iter([batch]))
+                       for r in b.to_pylist() for w in range((r["at"] >> 14) - (r["at"] >> 7 & 127),
+                                                             (r["at"] >> 14) - (r["at"] & 127) + 1)]
+    whole = windows()
+    assert [w for *_, w in whole] == list(range(len(data) - 99))
+    for part in (1, 64, 1000):
+        monkeypatch.setattr(substring_dedup, "PART", part)
+        assert windows() == whole
+
+
 def test_removed_passages_match_a_plain_search(spark, monkeypatch):
     texts = _texts() + [t for t in TEXTS if t[0] != 11]
-    for rows, size, pieces, seen in ((1 << 17, 1 << 21, 1 << 15, 25), (20, 3000, 1 << 15, 1000), (20, 3000, 3, 2)):
+    for rows, size, pieces, seen, part in ((1 << 17, 1 << 21, 1 << 15, 25, 1 << 20), (20, 3000, 1 << 15, 1000, 333),
+                                           (20, 3000, 3, 2, 50)):
+        monkeypatch.setattr(substring_dedup, "PART", part)
         monkeypatch.setattr(substring_dedup, "SORTED_PIECES", pieces)
         monkeypatch.setattr(substring_dedup, "SEEN_PER_TASK", seen)
         monkeypatch.setattr(substring_dedup, "ROWS_AT_ONCE", rows)
