@@ -37,8 +37,8 @@ def _stage(work: Callable) -> Callable:
 
 @_stage
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, whose language nothing can tell."""
-    return language_id.keep_identified(docs)
+    """Drop texts in none of the languages that the labelled documents are in."""
+    return language_id.keep_identified(docs, min_score=None)
 
 
 @_stage

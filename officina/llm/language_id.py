@@ -148,18 +148,42 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
+def least_score(found: DataFrame) -> float:
+    """The score below which a text is in none of the learned languages.
+
+    It is half of what 99 of 100 held-out documents reach whose label is predicted (``doc_id, lang,
+    lang_pred, score``), to the cent: short or noisy texts stay well above it, letters at random and
+    other scripts below. It is 0 if there is no such document.
+    """
+    right = found.where(held_out(F.col("doc_id")) & (F.col("lang") == F.col("lang_pred")))
+    # At most 101 rows, whatever the number of documents.
+    counts = sorted(map(tuple, right.groupBy(F.floor(F.col("score") * 100)).count().collect()))
+    below, total = 0, sum(n for _, n in counts)
+    for cents, n in counts:
+        below += n
+        if below * 100 >= total:
+            return cents / 200
+    return 0.0
+
+
+def keep_identified(docs: DataFrame, min_score: float | None = 0.0) -> DataFrame:
     """``docs`` whose language is recognised with a score of at least ``min_score``.
 
-    Texts that are null or have no letter go. If no document has a label, there is nothing
-    to score the others by and they all stay. Columns, ``lang`` included, stay as they are.
+    Without a minimum (``None``), profiles are learned from three quarters of the documents and
+    the rest tells the minimum (see :func:`least_score`). Texts that are null or have no letter go. If no
+    document has a label, there is nothing to score the others by and they all stay.
+    Columns, ``lang`` included, stay as they are.
     """
-    profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    labelled = docs.select("doc_id", "text", "lang")
+    profiles = learn_profiles(labelled if min_score is not None else labelled.where(~held_out(F.col("doc_id"))))
     if not profiles.languages:
         # An empty profile fits every text with a letter, with a score of 0.
         profiles, min_score = Profiles({"any": []}), 0.0
     docs = numbered(docs)
     found = predict_languages(docs.select("row_id", "doc.doc_id", "doc.text"), profiles)
+    if min_score is None:
+        found = materialize(found, "language_scores")
+        min_score = least_score(found.join(docs.select("row_id", "doc.lang"), "row_id"))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
     return documents_of(docs.join(kept.select("row_id"), "row_id", "left_semi"))
 

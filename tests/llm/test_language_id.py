@@ -46,3 +46,25 @@ def test_odd_rows(spark):
             sorted(docs.where("text rlike '\\\\p{L}'").select("n_chars").collect())
     unlabelled = language_id.learn_profiles(docs.where("lang is null"))
     assert unlabelled.predict("text") == (language_id.UNKNOWN, 0.0)
+
+
+def test_texts_in_no_learned_language_go(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: other scripts, letters at random, and no letter.
+    foreign = ["一二三四五" * 9, "Ωκεανός και γη", "zqxj kqzv wxqz jjkq vvxz qkzj" * 3, "12 ##", None]
+    odd = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], docs.schema)
+    kept = language_id.keep_identified(docs.union(odd), min_score=None)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where("text rlike '\\\\p{L}'").count()
+
+
+def test_distances_match_a_plain_comparison():
+    for text in ("x", "ab", "hello you", "été là"):
+        # Spell the profiles with the text's own n-grams, so that some are found.
+        top = language_id.top_grams(*language_id.letter_grams(text), 4).view(np.int64).tolist()
+        own = {"a": top[::-1], "b": [7, 5, *top[:1]], "c": top[1:2]}
+        profiles = language_id.Profiles(own, length=4)
+        off = {name: sum(abs(grams.index(g) - i) if g in grams else 4 for i, g in enumerate(top))
+               for name, grams in own.items()}
+        best = min(off, key=lambda name: (off[name], name))
+        assert profiles.predict(text) == (best, 1 - off[best] / (4 * len(top)))
