@@ -54,12 +54,12 @@ def store_tables(spark: SparkSession, location: str) -> DataFrame:
 def export_enriched_sales(spark: SparkSession, location: str) -> DataFrame:
     """Write the enriched sales as a CSV folder with a header, and read it back.
 
-    The folder is new, under the checkpoint folder; the returned rows are those
+    The files are gzipped, as the repeated names make up most of the text. The folder is new, under the checkpoint folder; the returned rows are those
     read from it with the table's own types.
     """
     df = enriched_sales(tables(spark, location))
     path = f"{fresh_dir(spark, 'enriched_sales')}/csv"
-    store.export_table(df, path, "csv")
+    store.export_table(df, path, "csv", compression="gzip")
     return store.read_export(spark, path, df.schema)
 
 

@@ -111,11 +111,15 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(mark.getPath().getParent().toString() for mark in found)
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a result table as a CSV folder with a header line, or as Parquet."""
+def export_table(df: DataFrame, path: str, fmt: str = "csv", compression: str = "none") -> None:
+    """Write a result table as a CSV folder with a header line, or as Parquet.
+
+    ``compression`` is the codec of the CSV files, such as ``gzip`` for large tables.
+    """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
+        writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(
+            path, compression=compression)
     else:
         writer.format(fmt).save(path)
 
