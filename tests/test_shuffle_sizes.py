@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from officina.operators import views
+from officina.operators import demand, views
 from officina.plans import storage_jobs
 from officina.sources.schemas import SCHEMAS
 from officina.sources.tables import load_tables
@@ -36,6 +36,15 @@ def test_small_dimensions_are_broadcast_to_many_sales(spark, network_dir, tmp_pa
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("groups", [demand.product_demand_groups])
+def test_product_groups_are_summed_after_the_shuffle_only(spark, network_dir, capsys, monkeypatch, groups):
+    monkeypatch.setattr(demand, "materialize", lambda rows, purpose: rows)
+    groups(views.training_sales(load_tables(spark, network_dir))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("partial_sum") < plan.index("Exchange hashpartitioning")
+
+
 def test_exported_sales_are_compressed_and_read_back_whole(spark, network_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(storage_jobs, "fresh_dir", lambda session, purpose: str(tmp_path / purpose))
     exported = storage_jobs.export_enriched_sales(spark, network_dir)
