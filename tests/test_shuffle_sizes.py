@@ -36,7 +36,7 @@ def test_small_dimensions_are_broadcast_to_many_sales(spark, network_dir, tmp_pa
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("groups", [demand.product_demand_groups])
+@pytest.mark.parametrize("groups", [demand.product_groups, demand.product_demand_groups])
 def test_product_groups_are_summed_after_the_shuffle_only(spark, network_dir, capsys, monkeypatch, groups):
     monkeypatch.setattr(demand, "materialize", lambda rows, purpose: rows)
     groups(views.training_sales(load_tables(spark, network_dir))).explain()
