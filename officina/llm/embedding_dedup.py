@@ -5,6 +5,10 @@ then query every shard. A graph's beam is widened until an audit against a full
 comparison passes, and a query that finds nothing but links is compared with the whole
 shard, so large groups are not cut off. Links are verified in double precision.
 
+A graph is stored as one small row per vector, as Spark can sort many small rows in bounded
+memory but not rows of many megabytes. Blocks are as large as shards, so graphs are not
+copied more often than vectors.
+
 A task returns the number of links of each vector and only as many links as connect
 the groups it saw. The work grows with vectors times shards, the price of querying
 them all; a shard should be as large as a task's memory allows.
@@ -26,11 +30,11 @@ LEAST_COSINE = 0.9
 RECALL = 0.98
 # Vectors in one graph and in one block of queries; both bound the memory of a task.
 SHARD_ROWS = 50_000
-QUERY_ROWS = 8_192
-# A small table is still spread over so many shards.
+QUERY_ROWS = 50_000
+# A small table is still spread over so many shards and blocks.
 MIN_SHARDS = 6
 
-_GRAPH = "width int, shard int, ids binary, vectors binary, levels array<binary>, beam int"
+_GRAPH = "width int, shard int, node int, row_id long, vector binary, links binary, beam int"
 _FOUND = "row_id long, n_links long, other long"
 
 
@@ -45,10 +49,22 @@ def _build_graph(key: tuple, rows: pd.DataFrame, least: float) -> pd.DataFrame:
     rows = rows.sort_values("place")
     vectors = _units(rows)
     graph = SmallWorld(vectors)
+    # The first nodes are on several levels; their links follow each other, lowest level first.
+    links = [b""] * len(rows)
+    for level in graph.levels:
+        links[:len(level)] = [lower + own.tobytes() for lower, own in zip(links, level)]
     return pd.DataFrame({
-        "width": [key[0]], "shard": [key[1]], "ids": [rows["row_id"].to_numpy(np.int64).tobytes()],
-        "vectors": [vectors.tobytes()], "levels": [[level.tobytes() for level in graph.levels]],
-        "beam": [graph.audited_beam(least, RECALL)]})
+        "width": key[0], "shard": key[1], "node": np.arange(len(rows)), "row_id": rows["row_id"].to_numpy(np.int64),
+        "vector": [vector.tobytes() for vector in vectors], "links": links,
+        "beam": graph.audited_beam(least, RECALL)})
+
+
+def _levels(links: pd.Series) -> list[np.ndarray]:
+    """The tables of links that :func:`_build_graph` dealt to the nodes."""
+    table = np.frombuffer(b"".join(links), dtype=np.int32).reshape(-1, SmallWorld.links)
+    height = links.str.len().to_numpy() // (4 * SmallWorld.links)
+    first = np.cumsum(height) - height
+    return [table[first[height > level] + level] for level in range(height.max())]
 
 
 def _verified(queries: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -67,16 +83,16 @@ def _verified(queries: np.ndarray, vectors: np.ndarray, left: np.ndarray, right:
 def _query(rows: pd.DataFrame, graphs: pd.DataFrame, least: float) -> pd.DataFrame:
     if not len(rows) or not len(graphs):
         return pd.DataFrame({"row_id": [], "n_links": [], "other": []}, dtype="int64")
-    stored, queries = graphs.iloc[0], _units(rows)
-    ids = np.frombuffer(stored["ids"], dtype=np.int64)
-    vectors = np.frombuffer(stored["vectors"]).reshape(len(ids), -1)
-    levels = [np.frombuffer(x, dtype=np.int32).reshape(-1, SmallWorld.links) for x in stored["levels"]]
+    graphs, queries = graphs.sort_values("node"), _units(rows)
+    ids, beam = graphs["row_id"].to_numpy(np.int64), int(graphs["beam"].iloc[0])
+    vectors = np.frombuffer(b"".join(graphs["vector"])).reshape(len(ids), -1)
+    graph = SmallWorld(vectors, _levels(graphs["links"]))
     own = rows["row_id"].to_numpy(np.int64)
     # Queries and nodes in one numbering; every group hangs on its smallest member.
     nodes = np.unique(np.concatenate((own, ids)))
     label, counts = np.arange(len(nodes)), np.zeros(len(own), dtype=np.int64)
     own_place, place = np.searchsorted(nodes, own), np.searchsorted(nodes, ids)
-    for left, right in SmallWorld(vectors, levels).links_in_parts(queries, least, int(stored["beam"])):
+    for left, right in graph.links_in_parts(queries, least, beam):
         sure = (own[left] != ids[right]) & _verified(queries, vectors, left, right, least)
         left, right = left[sure], right[sure]
         counts += np.bincount(left, minlength=len(own))
@@ -100,7 +116,7 @@ def embedding_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0)).select(
         "row_id", "embedding", F.size("embedding").alias("width"), F.xxhash64("row_id").alias("place"))
     total = usable.count()
-    shards, blocks = max(MIN_SHARDS, -(-total // SHARD_ROWS)), max(1, -(-total // QUERY_ROWS))
+    shards, blocks = (max(MIN_SHARDS, -(-total // size)) for size in (SHARD_ROWS, QUERY_ROWS))
     graphs = materialize(usable.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
                          .groupBy("width", "shard").applyInPandas(
                              lambda key, own: _build_graph(key, own, least), _GRAPH), "vector_graphs")

@@ -94,3 +94,15 @@ def test_a_large_group_of_copies_needs_little_memory():
     assert (found.other[2000:] == 0).all()
     # All pairs as two columns of numbers would take 160 MB.
     assert peak < 60e6
+
+
+def test_a_stored_graph_has_small_rows_and_reads_back_whole():
+    """Sorting and copying rows of many megabytes would exhaust an executor."""
+    vectors = np.random.default_rng(4).standard_normal((1500, 16))
+    rows = pd.DataFrame({"row_id": np.arange(1500), "place": np.arange(1500), "embedding": list(vectors)})
+    stored = embedding_dedup._build_graph((16, 0), rows, 0.9)
+    assert len(stored) == 1500
+    assert (stored.vector.str.len() + stored.links.str.len()).max() <= 16 * 8 + 2 * 4 * SmallWorld.links
+    built = SmallWorld(embedding_dedup._units(rows)).levels
+    read = embedding_dedup._levels(stored.links)
+    assert len(built) == len(read) == 2 and all(map(np.array_equal, built, read))
