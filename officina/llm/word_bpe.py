@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from officina.llm.byte_bpe import byte_characters
-
 VOCABULARY = "word_bpe_49k.json"
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_PIECES = 250_000
-# Pieces that the library encodes at once; what it returns for each takes far more memory than the ids.
-BATCH_PIECES = 2_000
+# Texts that the library encodes at once; what it returns for each takes far more memory than the ids.
+BATCH_TEXTS = 2_000
+# Pieces that are put in one text for the library, which takes longer over many short texts.
+TEXT_PIECES = 100
 # Words of these characters only are lower-cased and cut here. Others, whose composition or
 # case depends on Unicode tables, are left whole to the library.
 PLAIN_WORD = "^[\x00-\x7FÀ-ÿ]*$"
@@ -30,6 +30,17 @@ PLAIN_WORD = "^[\x00-\x7FÀ-ÿ]*$"
 PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-zß-öø-ÿ0-9]+"
 
 
+@cache
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
 def _lists(rows: list[list[int]]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
@@ -37,8 +48,8 @@ def _lists(rows: list[list[int]]) -> pa.ListArray:
 
 
 def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    parts = [_lists([e.ids for e in tokenizer.encode_batch_fast(texts[n:n + BATCH_PIECES], add_special_tokens=False)])
-             for n in range(0, len(texts), BATCH_PIECES)]
+    parts = [_lists([e.ids for e in tokenizer.encode_batch_fast(texts[n:n + BATCH_TEXTS], add_special_tokens=False)])
+             for n in range(0, len(texts), BATCH_TEXTS)]
     return pa.concat_arrays([_lists([]), *parts])
 
 
@@ -64,8 +75,8 @@ class WordBpe:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = _lists([])
+        # The empty piece has no ids.
+        self._known, self._ids = pa.array([""]), _lists([[]])
 
     def __reduce__(self):
         return _shared, (self._source,)
@@ -83,23 +94,40 @@ class WordBpe:
 
     @cached_property
     def _bare(self) -> Tokenizer:
-        """The same encoder for pieces that are already cut and spelled."""
+        """The same encoder for pieces that are already cut and spelled, with spaces between them."""
         return Tokenizer.from_str(json.dumps(json.loads(self._source) | {
-            "normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+            "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Whether each id is the last one of a piece."""
+        model = json.loads(self._source)["model"]
+        ends = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
+        ends[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+        return ends
+
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        names = pieces.to_numpy(zero_copy_only=False).tolist()
+        # No piece has a space, so those between the pieces are left as they are.
+        spelling = {byte: char for byte, char in enumerate(byte_characters()) if byte != ord(" ")}
+        texts = [" ".join(names[n:n + TEXT_PIECES]).encode().decode("latin-1").translate(spelling)
+                 for n in range(0, len(names), TEXT_PIECES)]
+        ids = _encode_all(self._bare, texts).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), ids)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        names = pieces.to_pylist()
-        new = [p for p in names if p not in self._known]
-        if len(self._known) + len(new) > REMEMBERED_PIECES:
+        places = pc.index_in(pieces, self._known)
+        if len(self._known) + places.null_count > REMEMBERED_PIECES:
             self._forget()
-            new = names
-        if new:
-            spelling = dict(enumerate(byte_characters()))
-            spelled = [p if p.isascii() and p.isprintable() else
-                       p.encode().decode("latin-1").translate(spelling) for p in new]
-            self._known.update(zip(new, range(len(self._ids), len(self._ids) + len(new))))
-            self._ids = pa.concat_arrays([self._ids, _encode_all(self._bare, spelled)])
-        return self._ids.take(pa.array(map(self._known.__getitem__, names), pa.int32()))
+            places = pc.index_in(pieces, self._known)
+        if places.null_count:
+            new = pieces.filter(places.is_null())
+            numbers = pa.array(np.arange(len(self._known), len(self._known) + len(new), dtype=np.int32))
+            places = pc.replace_with_mask(places, places.is_null(), numbers)
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; none for a null text."""

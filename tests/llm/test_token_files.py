@@ -39,6 +39,16 @@ def test_ids_match_the_library_on_odd_strings(encoders, monkeypatch):
     assert bpe.encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_new_words_reach_the_library_in_few_texts(encoders, monkeypatch):
+    bpe, plain = encoders
+    sizes, encode_all = [], word_bpe._encode_all
+    monkeypatch.setattr(word_bpe, "_encode_all",
+                        lambda tokenizer, texts: sizes.append(len(texts)) or encode_all(tokenizer, texts))
+    text = " ".join(f"qx{a}{b}é" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz")
+    assert bpe.encode(pa.array([text])).to_pylist() == [plain(text)]
+    assert sum(sizes) < 20
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_any_part_of_a_file_can_be_read(bits):
     pick = np.random.default_rng(1)
