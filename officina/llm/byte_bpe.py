@@ -1,18 +1,15 @@
 """Byte-level BPE: texts to token ids, and ids back to bytes.
 
-The vocabulary is a file of base64 tokens with their ranks. Byte-level tokenizers
-spell each byte as a printable character; the rank file is turned into such a
-vocabulary with its merges, and the ``tokenizers`` library encodes with it. Texts are
-first cut at the split pattern, and within an Arrow batch each different piece is
-encoded once. Decoding reverses the byte table. A token may end inside a character,
-so ids are joined as bytes before they are read as UTF-8.
+The vocabulary is a file of base64 tokens with their ranks. The ``tiktoken`` library cuts a
+text at the split pattern and merges the bytes of each piece in one pass. Decoding looks ids
+up in a table of bytes. A token may end inside a character, so ids are joined as bytes before
+they are read as UTF-8.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import json
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
@@ -22,76 +19,54 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from officina.llm.common import read_table
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Pieces whose ids a worker remembers; the memory is emptied when it is full.
+# Pieces whose ids are remembered while one text is cut up here; the memory is emptied when it is full.
 REMEMBERED_PIECES = 200_000
 
 
-@cache
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte.
-
-    Printable bytes stand for themselves, the others for the characters from 256 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
-def byte_level_model(ranks: dict[bytes, int]) -> str:
-    """The ranks as a model of the ``tokenizers`` library, in JSON.
-
-    Every way to put a token together from two others is a merge, with the token's
-    rank as its priority.
-    """
-    spell = lambda token: "".join(map(byte_characters().__getitem__, token))
-    merges = sorted((rank, ranks[token[:i]], ranks[token[i:]], spell(token[:i]), spell(token[i:]))
-                    for token, rank in ranks.items() for i in range(1, len(token))
-                    if token[:i] in ranks and token[i:] in ranks)
-    return json.dumps({
-        "version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
-        "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False,
-                          "use_regex": False},
-        "post_processor": None, "decoder": None,
-        "model": {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None,
-                  "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False,
-                  "ignore_merges": True, "vocab": {spell(t): r for t, r in ranks.items()},
-                  "merges": [[a, b] for *_, a, b in merges]}})
+def _ranks(source: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in source.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and ranks of a file with one base64 token and its rank per line."""
-    lines = Path(path).read_bytes().split(b"\n")
-    return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x)}
+    return _ranks(Path(path).read_bytes())
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary; travels to the workers as text."""
+    """Encoder and decoder for one vocabulary; travels to the workers as the content of its file."""
+
+    def __init__(self, source: bytes, pattern: str = SPLIT_PATTERN):
+        self._source = source, pattern
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=_ranks(self._source[0]),
+                                 special_tokens={})
 
-    def __init__(self, model: str, pattern: str = SPLIT_PATTERN):
-        self._source = model, pattern
-        self._split = regex.compile(pattern)
-        self._ids: dict[str, bytes] = {}
+    @cached_property
+    def _texts(self) -> tiktoken.Encoding:
+        return self._encoding(self._source[1])
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._source[0])
+    def _pieces(self) -> tiktoken.Encoding:
+        """The same vocabulary for pieces that are already cut."""
+        return self._encoding("(?s:.+)")
 
     @cached_property
     def _bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of all tokens in a row, and where each token's start and how many they are."""
-        as_byte = {char: byte for byte, char in enumerate(byte_characters())}
-        vocabulary = json.loads(self._source[0])["model"]["vocab"]
-        tokens = [b""] * (max(vocabulary.values()) + 1)
-        for spelled, number in vocabulary.items():
-            tokens[number] = bytes(map(as_byte.__getitem__, spelled))
+        ranks = _ranks(self._source[0])
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            tokens[number] = token
         lengths = np.array([*map(len, tokens)], dtype=np.int64)
         return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
@@ -100,20 +75,28 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-        return cls(byte_level_model(read_ranks(path)), pattern)
+        return cls(Path(path).read_bytes(), pattern)
+
+    def _encode_pieces(self, text: str) -> np.ndarray:
+        known, found = {}, []
+        for match in regex.finditer(self._source[1], text):
+            piece = match[0]
+            if piece not in known:
+                if len(known) >= REMEMBERED_PIECES:
+                    known.clear()
+                known[piece] = self._pieces.encode_to_numpy(piece)
+            found.append(known[piece])
+        return np.concatenate(found)
 
     def encode_batch(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text; none for a null text."""
-        known = self._ids
         for text in texts:
-            pieces = self._split.findall(text or "")
-            if new := list({p for p in pieces if p not in known}):
-                if len(known) + len(new) > REMEMBERED_PIECES:
-                    known.clear()
-                    new = list(set(pieces))
-                found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(new, found))
-            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
+            try:
+                ids = self._texts.encode_to_numpy(text or "")
+            except ValueError:
+                # The library gives up on about a million white-space characters in a row.
+                ids = self._encode_pieces(text)
+            yield ids
 
     def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
         """The bytes that the ids stand for, whole characters or not."""
@@ -133,9 +116,9 @@ class ByteBpe:
 
 
 @cache
-def _shared(model: str, pattern: str) -> ByteBpe:
+def _shared(source: bytes, pattern: str) -> ByteBpe:
     """One encoder per worker process."""
-    return ByteBpe(model, pattern)
+    return ByteBpe(source, pattern)
 
 
 def encode_documents(docs: DataFrame, bpe: ByteBpe, offsets: bool = False,

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
+import regex
 import tiktoken
 
 from officina.llm import byte_bpe
@@ -34,6 +36,48 @@ def test_ids_match_tiktoken_on_odd_strings(vocabulary):
         assert bpe.decode(ids.tolist()) == text.encode()
 
 
+def merged_by_rank(piece, ranks):
+    """The tokens of a piece: join the neighbours of lowest rank until none can be joined."""
+    parts = [bytes([b]) for b in piece.encode()]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        i = min(pairs)[1]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[part] for part in parts]
+
+
+def test_ids_are_those_of_merging_by_rank(vocabulary):
+    bpe, plain = vocabulary
+    pick = random.Random(5)
+    ranks = plain._mergeable_ranks
+    texts = ["".join(pick.choice("aeinrst éñ的是🙂'1\n") for _ in range(80)) for _ in range(200)]
+    for text, ids in zip(texts, bpe.encode_batch(texts)):
+        pieces = regex.findall(byte_bpe.SPLIT_PATTERN, text)
+        assert ids.tolist() == [i for piece in pieces for i in merged_by_rank(piece, ranks)]
+
+
+def test_over_a_million_spaces_in_a_row(vocabulary, monkeypatch):
+    bpe, _ = vocabulary
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 3)
+    start, gap, end = "one two, one 的 two", " " * 1_500_000, " three one"
+    ids = next(bpe.encode_batch([start + gap + end]))
+    # The last space of a gap belongs to the word behind it.
+    assert ids.tolist() == [i.item() for part in bpe.encode_batch([start, gap, end]) for i in part]
+
+
+def test_rare_words_take_little_more_time_than_the_library(vocabulary):
+    bpe, plain = vocabulary
+    pick = random.Random(7)
+    texts = [" ".join("".join(pick.choices("aeioubdklmnrst", k=8)) for _ in range(500)) for _ in range(200)]
+
+    def seconds(encode):
+        start = time.process_time()
+        encode()
+        return time.process_time() - start
+
+    library = min(seconds(lambda: [*map(plain.encode_ordinary, texts)]) for _ in range(3))
+    assert seconds(lambda: [*bpe.encode_batch(texts)]) < 3 * library + 0.1
+
+
 def test_offsets_cover_split_characters(vocabulary):
     bpe, _ = vocabulary
     text = "naïve 🙂 的"
