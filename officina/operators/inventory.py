Sum up the sales once for the exported indicators (export_indicators)

Symptom: export_indicators read the joined sales five times to write its tables.
Evidence: with 5,065,000 sales it read 31.2 million rows; both pharmacy tables, the city table and the stock threshold each scanned the 4.86 million joined lines.
Fix: sum up the lines once per pharmacy, city and stock, and work out those tables and the threshold from the sums; only the low-stock lines read the joined sales again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 544 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.10 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 206 -> 147 MB; at 6 GB of input CPU 4091 -> 2621 s, shuffle 21.86 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 26.39 -> 20.31 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 363 -> 326 MB; with hot keys, at 1 GB of input CPU 868 -> 571 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.12 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 206 -> 147 MB.

@@ -15,9 +15,12 @@ from .kpis import count_sum, pharmacy_totals
 from .quantiles import quantiles_from_counts, value_counts
 
 
-def stock_quantile(sales: DataFrame, q: float = 0.25) -> Column:
-    """Exact, interpolated ``q`` quantile of ``stock`` over sale rows, as a scalar."""
-    counts = value_counts(sales, ["stock"])
+def stock_quantile(sales: DataFrame, q: float = 0.25, weight: str | None = None) -> Column:
+    """Exact, interpolated ``q`` quantile of ``stock`` over sale rows, as a scalar.
+
+    ``weight`` names the column that tells how many sale rows a row stands for.
+    """
+    counts = value_counts(sales, ["stock"], weight=weight)
     return quantiles_from_counts(counts, {"seuil": q}).select("seuil").scalar()
 
 

@@ -32,6 +32,34 @@ def ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     return F.try_divide(F.lit(float(scale)) * num.cast("double"), den.cast("double"))
 
 
+def grouped_lines(sales: DataFrame, *keys: str) -> DataFrame:
+    """Sale lines summed up per ``keys``, so that several indicators share one pass over them.
+
+    :func:`pharmacy_totals` and :func:`profitability_by` take these rows in place of lines if
+    ``keys`` hold the columns that they group by or average. ``nb_lignes`` counts the lines of a
+    row, ``nb_ventes`` those with an id.
+    """
+    return sales.groupBy(*keys).agg(
+        F.sum("ca").alias("ca"), F.sum("profit").alias("profit"), F.sum("quantite").alias("quantite"),
+        F.count("id_vente").alias("nb_ventes"), F.count(F.lit(1)).alias("nb_lignes"))
+
+
+def _is_grouped(sales: DataFrame) -> bool:
+    return "nb_lignes" in sales.columns
+
+
+def _sale_count(sales: DataFrame) -> Column:
+    return F.sum("nb_ventes") if _is_grouped(sales) else F.count("id_vente")
+
+
+def _line_mean(sales: DataFrame, col: str) -> Column:
+    """Mean of an integer column over the sale lines."""
+    if not _is_grouped(sales):
+        return F.avg(col)
+    lines = F.when(F.col(col).isNotNull(), F.col("nb_lignes"))
+    return F.try_divide(F.sum(F.col(col).cast("double") * lines), F.sum(lines).cast("double"))
+
+
 def global_kpis(sales: DataFrame) -> DataFrame:
     """One row: total revenue and profit, line count and mean revenue per line."""
     return sales.agg(
@@ -101,9 +129,9 @@ def pharmacy_totals(sales: DataFrame, *extra: Column) -> DataFrame:
     marge_moyenne = 100 * profit / ca, plus any ``extra`` aggregates."""
     return (sales.groupBy("pharmacie")
             .agg(money_sum("ca").alias("ca"), money_sum("profit").alias("profit"),
-                 F.count("id_vente").alias("nb_ventes"),
+                 _sale_count(sales).alias("nb_ventes"),
                  count_sum("quantite").alias("quantite_totale"),
-                 F.avg("stock").alias("stock_moyen"), *extra)
+                 _line_mean(sales, "stock").alias("stock_moyen"), *extra)
             .withColumn("marge_moyenne", ratio(F.col("profit"), F.col("ca"), 100.0)))
 
 
@@ -126,7 +154,7 @@ def profitability_by(sales: DataFrame, key: str) -> DataFrame:
     return (sales.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(money_sum("ca").alias("ca"), money_sum("profit").alias("profit"),
-                 F.count("id_vente").alias("nb_ventes"))
+                 _sale_count(sales).alias("nb_ventes"))
             .withColumn("rentabilite", ratio(F.col("profit"), F.col("ca"), 100.0)))
 
 

@@ -22,18 +22,20 @@ from .ranking import running_totals
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (),
-                 name_col: str = "column_name") -> DataFrame:
+                 name_col: str = "column_name", weight: str | None = None) -> DataFrame:
     """Long form ``(group..., column_name, value, c)`` of non-null values as doubles.
 
-    NaN values are left out like nulls. The unpivot plans as one ``Expand`` inside
+    A row counts once, or as often as its column ``weight`` tells. NaN values are left out like nulls. The unpivot plans as one ``Expand`` inside
     the scan's generated code, and the aggregate combines map-side, so the shuffle
     carries at most one row per distinct value per task.
     """
     group_cols = list(group_cols)
-    wide = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in columns])
-    stacked = wide.unpivot(group_cols, list(columns), name_col, "value").where(
+    kept = group_cols if weight is None else [*group_cols, weight]
+    wide = df.select(*kept, *[F.col(c).cast("double").alias(c) for c in columns])
+    stacked = wide.unpivot(kept, list(columns), name_col, "value").where(
         F.col("value").isNotNull() & ~F.isnan("value"))
-    return stacked.groupBy(*group_cols, name_col, "value").agg(F.count(F.lit(1)).alias("c"))
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return stacked.groupBy(*group_cols, name_col, "value").agg(count.alias("c"))
 
 
 def _pick(rank: Column) -> Column:

@@ -68,16 +68,19 @@ def export_indicators(spark: SparkSession, location: str) -> DataFrame:
 
     A run's files replace those of earlier runs for readers, who find the newest ones with
     :func:`latest_indicators`. The joined sales are written once and all tables but the
-    wholesalers' are worked out from them. Returns, from the files read back, each table's rows and its total revenue,
+    wholesalers' are worked out from them: the stock-outs from the lines, the others and the
+    low-stock threshold from one summary of them. Returns, from the files read back, each table's rows and its total revenue,
     for the wholesalers the boxes delivered.
     """
     lines = materialize(sales(spark, location), "indicator_sales")
+    groups = materialize(kpis.grouped_lines(lines, "pharmacie", "ville", "stock"), "indicator_groups")
+    threshold = inventory.stock_quantile(groups, weight="nb_lignes")
     indicators = {
-        "performance_pharmacies": kpis.pharmacy_performance(lines),
-        "kpi_pharmacies": kpis.pharmacy_margin(lines),
-        "kpi_villes": kpis.profitability_by(lines, "ville"),
+        "performance_pharmacies": kpis.pharmacy_performance(groups),
+        "kpi_pharmacies": kpis.pharmacy_margin(groups),
+        "kpi_villes": kpis.profitability_by(groups, "ville"),
         "grossistes": kpis.wholesaler_utilization(wholesaler_deliveries(tables(spark, location))),
-        LAST_INDICATOR: inventory.low_stock_sales(lines).withColumnRenamed("prix_vente", "ca"),
+        LAST_INDICATOR: inventory.low_stock_sales(lines, threshold=threshold).withColumnRenamed("prix_vente", "ca"),
     }
     target, found = store.next_version(spark, _home(spark, "indicators", location)), []
     for name, table in indicators.items():

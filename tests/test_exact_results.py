@@ -98,6 +98,20 @@ def test_indicators_count_what_they_wrote(spark, monkeypatch):
     assert found["ruptures_stock"][0] == 1
 
 
+def test_only_the_stock_outs_read_the_lines_again(spark, monkeypatch):
+    t, exported, export = tiny_network(spark), {}, store.export_table
+    monkeypatch.setattr(storage_jobs, "sales", lambda *_: views.sales_with_economics(t))
+    monkeypatch.setattr(storage_jobs, "tables", lambda *_: t)
+
+    def noted(table, path, *options):
+        exported[path.rsplit("/", 1)[1]] = " ".join(table.inputFiles())
+        export(table, path, *options)
+
+    monkeypatch.setattr(store, "export_table", noted)
+    storage_jobs.export_indicators(spark, "")
+    assert [name for name, files in exported.items() if "indicator_sales" in files] == ["ruptures_stock"]
+
+
 def test_a_price_too_large_for_its_type_is_null(spark):
     row = spark.createDataFrame([(D("4000.00"), "T4", 10 ** 12)], "p decimal(12,2), c string, q long")
     assert row.select(sale_price("p", "c", "q")).first()[0] is None

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from officina.operators import kpis, views
+from officina.operators import inventory, kpis, views
 from officina.sources.schemas import SCHEMAS
 from officina.sources.tables import tables_from_frames
 
@@ -42,6 +42,21 @@ def test_most_sold_counts_lines_not_boxes(spark):
     assert (row.medicament, row.nb_lignes) == ("Augmentin", 4)
 
 
+def test_summed_lines_give_the_same_indicators(spark):
+    # Names, stocks, ids and amounts may be missing, lines may be repeated, and namesakes differ in city and stock.
+    lines = spark.createDataFrame([
+        (1, "A", "Rabat", 10, 2, D("5.00"), D("1.00")), (1, "A", "Rabat", 10, 2, D("5.00"), D("1.00")),
+        (None, "A", "Rabat", 10, 1, D("2.50"), None), (2, "A", "Salé", 41, None, D("4.00"), D("-1.00")),
+        (3, "A", None, None, 3, None, None), (4, None, "Salé", 7, 1, D("1.00"), D("0.50")),
+        (5, "B", "Salé", None, None, None, None), (6, "C", "Fès", 3, 1, D("0.00"), D("0.00")),
+    ], "id_vente long, pharmacie string, ville string, stock long, quantite long, ca decimal(14,2), profit decimal(34,2)")
+    groups = kpis.grouped_lines(lines, "pharmacie", "ville", "stock")
+    for table in (kpis.pharmacy_performance, kpis.pharmacy_margin, lambda rows: kpis.profitability_by(rows, "ville")):
+        assert sorted(table(groups).collect(), key=str) == sorted(table(lines).collect(), key=str)
+    quartile = lambda threshold: spark.range(1).select(threshold).first()[0]
+    assert quartile(inventory.stock_quantile(groups, weight="nb_lignes")) == quartile(inventory.stock_quantile(lines)) == 7.75
+
+
 def test_top_k_tie_break_by_name(spark):
     df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", 9.0)], "k string, ca double")
     rows = kpis.top_k(df, "ca", "k", 2).orderBy("rang").collect()
