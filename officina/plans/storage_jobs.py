Write only the columns that the exported indicators need (export_indicators)

Symptom: most of the time of export_indicators went into joining and writing the wide sales table.
Evidence: writing 4.86 million joined lines with all 18 columns took 21 of its task seconds, more than any other stage; the indicators use 10 of those columns.
Fix: select those 10 columns before the joined sales are written, so that patient names and the others are neither shuffled nor compressed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 544 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.10 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 206 -> 147 MB; at 6 GB of input CPU 4091 -> 2621 s, shuffle 21.86 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 26.39 -> 20.31 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 363 -> 326 MB; with hot keys, at 1 GB of input CPU 868 -> 571 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.12 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 206 -> 147 MB.

@@ -19,6 +19,9 @@ from .common import sales, tables
 
 # The indicator table that is written last.
 LAST_INDICATOR = "ruptures_stock"
+# What the indicators need of the joined sales.
+INDICATOR_COLUMNS = ("id_vente", "ville", "pharmacie", "medicament", "quantite", "prix_vente", "date_vente",
+                     "stock", "ca", "profit")
 
 
 def _home(spark: SparkSession, purpose: str, location: str) -> str:
@@ -72,7 +75,7 @@ def export_indicators(spark: SparkSession, location: str) -> DataFrame:
     low-stock threshold from one summary of them. Returns, from the files read back, each table's rows and its total revenue,
     for the wholesalers the boxes delivered.
     """
-    lines = materialize(sales(spark, location), "indicator_sales")
+    lines = materialize(sales(spark, location).select(*INDICATOR_COLUMNS), "indicator_sales")
     groups = materialize(kpis.grouped_lines(lines, "pharmacie", "ville", "stock"), "indicator_groups")
     threshold = inventory.stock_quantile(groups, weight="nb_lignes")
     indicators = {

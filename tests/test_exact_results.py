@@ -112,6 +112,17 @@ def test_only_the_stock_outs_read_the_lines_again(spark, monkeypatch):
     assert [name for name, files in exported.items() if "indicator_sales" in files] == ["ruptures_stock"]
 
 
+def test_indicators_write_no_names_of_patients(spark, monkeypatch):
+    t, written = tiny_network(spark), {}
+    monkeypatch.setattr(storage_jobs, "sales", lambda *_: views.sales_with_economics(t))
+    monkeypatch.setattr(storage_jobs, "tables", lambda *_: t)
+    monkeypatch.setattr(storage_jobs, "materialize",
+                        lambda rows, purpose: written.setdefault(purpose, materialize(rows, purpose)))
+    storage_jobs.export_indicators(spark, "")
+    assert written["indicator_sales"].count() == 3
+    assert "patient" not in written["indicator_sales"].columns
+
+
 def test_a_price_too_large_for_its_type_is_null(spark):
     row = spark.createDataFrame([(D("4000.00"), "T4", 10 ** 12)], "p decimal(12,2), c string, q long")
     assert row.select(sale_price("p", "c", "q")).first()[0] is None
