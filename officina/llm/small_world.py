Score graph candidates in cache-sized parts (op7_embedding_dedup)

Symptom: grouping near-duplicate embeddings took 4554 task seconds per GB of input, nearly all of it in Python.
Evidence: a profile showed the graph search spending most of its time on arrays of many megabytes in every step: the vectors of all candidates of 1,024 queries, and a comparison of each candidate with each node already kept.
Fix: score the candidates of 64 queries at a time and compare them with one kept node per query at a time. Graphs, beams and links found stay the same.
Effect: at 0.6 GB of input CPU 295 -> 239 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11116 -> 7646 s, shuffle 11.22 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 246 -> 166 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 307 -> 242 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,6 +22,17 @@ OPENED_AT_ONCE = 4
 BATCH = 1024
 # Queries compared with every node at a time; all pairs may be links.
 COMPARED = 64
+# Queries scored at a time, so few that the vectors of their candidates stay in the processor's cache.
+SCORED = 64
+
+
+def _similarity(vectors: np.ndarray, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How similar each query is to the nodes in its row of ``others``."""
+    near = np.empty(others.shape, dtype=np.float32)
+    for first in range(0, len(others), SCORED):
+        part = slice(first, first + SCORED)
+        near[part] = np.einsum("qd,qkd->qk", queries[part], vectors.take(others[part], axis=0))
+    return near
 
 
 def _nearest(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray,
@@ -30,8 +41,7 @@ def _nearest(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entrie
     ids = np.full((len(queries), max(beam, entries.shape[1])), -1, dtype=np.int32)
     ids[:, :entries.shape[1]] = entries
     near = np.full(ids.shape, -2, dtype=np.float32)
-    near[:, :entries.shape[1]] = np.where(
-        entries < 0, -2, np.einsum("qd,qkd->qk", queries, vectors[entries]))
+    near[:, :entries.shape[1]] = np.where(entries < 0, -2, _similarity(vectors, queries, entries))
     opened = ids < 0
     moving = np.arange(len(queries))
     while len(moving):
@@ -42,10 +52,11 @@ def _nearest(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entrie
         seen[rows, order] = True
         found = np.where(fresh[:, :, None], links[own[rows, order]], -1).reshape(len(moving), -1)
         found.sort(axis=1)
-        known = (found[:, :, None] == own[:, None, :]).any(axis=2)
+        known = found < 0
         known[:, 1:] |= found[:, 1:] == found[:, :-1]
-        known |= found < 0
-        score = np.einsum("qd,qkd->qk", queries[moving], vectors[found])
+        for k in range(own.shape[1]):
+            known |= found == own[:, k:k + 1]
+        score = _similarity(vectors, queries[moving], found)
         score[known] = -2
         every = np.concatenate((near[moving], score), axis=1)
         best = np.argsort(-every, axis=1, kind="stable")[:, :ids.shape[1]]
@@ -60,12 +71,14 @@ def _spread(vectors: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> np.nd
     """Up to LINKS of the ``others`` of each node, nearest first, leaving out those nearer to one
     already chosen than to the node, so that links also lead out of dense groups; free places
     then go to the nearest ones left out."""
-    near = np.einsum("qd,qkd->qk", vectors[nodes], vectors[others])
+    near = _similarity(vectors, vectors[nodes], others)
     near[others < 0] = -2
     order = np.argsort(-near, axis=1, kind="stable")
     others, near = np.take_along_axis(others, order, 1), np.take_along_axis(near, order, 1)
-    own = vectors[others]
-    between = own @ own.transpose(0, 2, 1)
+    between = np.empty((*others.shape, others.shape[1]), dtype=np.float32)
+    for part in range(0, len(others), SCORED):
+        own = vectors.take(others[part:part + SCORED], axis=0)
+        between[part:part + SCORED] = own @ own.transpose(0, 2, 1)
     chosen = np.zeros(others.shape, dtype=bool)
     for k in range(others.shape[1]):
         closest = np.where(chosen[:, :k], between[:, k, :k], -3).max(axis=1, initial=-3)

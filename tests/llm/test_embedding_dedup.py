@@ -96,6 +96,23 @@ def test_a_large_group_of_copies_needs_little_memory():
     assert peak < 60e6
 
 
+def test_a_search_holds_the_candidates_of_few_queries_at_once():
+    """Vectors may be wide and come twice; queries that move together find what each finds alone."""
+    vectors = np.random.default_rng(6).standard_normal((1500, 256))
+    vectors[1::3] = vectors[0:1499:3] + 0.2 * vectors[1::3]
+    vectors[2::3] = vectors[0:1498:3]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld(vectors)
+    tracemalloc.start()
+    left, right = graph.linked(vectors[:1000], 0.9, 32)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for query in range(0, 1000, 97):
+        assert set(right[left == query]) == set(graph.linked(vectors[query:query + 1], 0.9, 32)[1])
+    # The vectors of all 64 candidates of 1,000 queries would take 65 MB.
+    assert peak < 30e6
+
+
 def test_a_stored_graph_has_small_rows_and_reads_back_whole():
     """Sorting and copying rows of many megabytes would exhaust an executor."""
     vectors = np.random.default_rng(4).standard_normal((1500, 16))
